@@ -53,6 +53,26 @@ EXTRA_SCHEMAS = {
     "refresh_log": T.StructType(
         [T.StructField("run_id", T.LongType()), T.StructField("refreshed_at", T.TimestampType())]
     ),
+    "chat_history": T.StructType(
+        [
+            T.StructField("session_id", T.StringType()),
+            T.StructField("seq", T.IntegerType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("role", T.StringType()),
+            T.StructField("message", T.StringType()),
+            T.StructField("created_at", T.TimestampType()),
+        ]
+    ),
+    "weekly_postings_live": T.StructType(
+        [T.StructField("week", T.StringType()), T.StructField("jobs", T.LongType())]
+    ),
+    "skill_demand_live": T.StructType(
+        [
+            T.StructField("skill", T.StringType()),
+            T.StructField("postings", T.LongType()),
+            T.StructField("last_batch", T.LongType()),
+        ]
+    ),
 }
 
 COMMITS_SCHEMA = T.StructType(
@@ -173,35 +193,42 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ingest_into(store: PostingStore, raw: DataFrame, catalog: DataFrame, run_id: int | None = None) -> DataFrame:
-    """Ingest raw postings as one committed run; returns the per-row outcomes.
+def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
+    """Outcomes of ingesting ``raw`` and the table changes that publish them.
 
     Rows whose ``ingest_seq`` is already in the ingest log are skipped, so
-    re-running the same batches inserts nothing.  A run id that is already
-    committed is not processed again (a replayed stream increment).
+    re-running the same batches inserts nothing.  The outcomes are pinned
+    (checkpointed) because they are read after the store has changed.
     """
-    run_id = store.next_run_id() if run_id is None else run_id
-    if store.is_committed(run_id):
-        return store.read("ingest_log").where(F.lit(False))
     seen = store.read("ingest_log").select("ingest_seq")
-    fresh = raw.join(seen, "ingest_seq", "left_anti")
-    fresh = _checkpointed(fresh)
-    posts = store.read("job_posts")
-    out = _checkpointed(ingest.ingest_outcomes(fresh, posts))
+    fresh = _checkpointed(raw.join(seen, "ingest_seq", "left_anti"))
+    out = _checkpointed(ingest.ingest_outcomes(fresh, store.read("job_posts")))
     log = out.join(fresh.select("ingest_seq", "batch_id"), "ingest_seq")
     quarantine = (
         ingest.validated(fresh).where(~F.col("valid")).select("ingest_seq", "batch_id", "reason", "title", "posted_date")
     )
-    mentions = ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category")
-    store.commit(
-        run_id,
-        {
-            "job_posts": (ingest.new_postings(fresh, out), "append"),
-            "job_skills": (mentions, "append"),
-            "ingest_log": (log, "append"),
-            "quarantine": (quarantine, "append"),
-        },
-    )
+    posts = _checkpointed(ingest.new_postings(fresh, out))
+    mentions = _checkpointed(ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category"))
+    changes = {
+        "job_posts": (posts, "append"),
+        "job_skills": (mentions, "append"),
+        "ingest_log": (log, "append"),
+        "quarantine": (quarantine, "append"),
+    }
+    return out, changes
+
+
+def ingest_into(store: PostingStore, raw: DataFrame, catalog: DataFrame, run_id: int | None = None) -> DataFrame:
+    """Ingest raw postings as one committed run; returns the per-row outcomes.
+
+    A run id that is already committed is not processed again (a replayed
+    stream increment).
+    """
+    run_id = store.next_run_id() if run_id is None else run_id
+    if store.is_committed(run_id):
+        return store.read("ingest_log").drop("batch_id").where(F.lit(False))
+    out, changes = ingest_changes(store, raw, catalog)
+    store.commit(run_id, changes)
     return out
 
 
@@ -216,31 +243,42 @@ def compute_rollups(posts: DataFrame, skills: DataFrame) -> dict:
 _ROLLUP_KEYS = {"skill_trends": ["skill", "week"], "company_stats": ["company", "week"], "city_stats": ["city", "week"]}
 
 
-def refresh_rollups(store: PostingStore, run_id: int | None = None, merge: bool = True, weeks=None) -> DataFrame:
-    """Recompute the weekly rollups and publish them with a refresh record.
+def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, merge=True, weeks=None) -> dict:
+    """The three rollups recomputed over ``posts`` as table changes (snapshots).
 
-    With ``merge`` the new rows replace stored rows of the same key and other
-    stored rows stay; without it the rollups are rebuilt from scratch.  With
-    ``weeks`` only those week labels are recomputed (postings are filtered to
-    them first) and every other stored week is kept as it is.
-    Returns the skill rollup as published.
+    ``merge``: new rows replace stored rows of the same key, other stored
+    rows stay.  ``weeks``: only those week labels are recomputed, from the
+    postings of those weeks alone (a date-bounded scan), and every stored row
+    of those weeks is replaced while other weeks are kept as they are.
     """
-    run_id = store.next_run_id() if run_id is None else run_id
-    posts, skills = store.read("job_posts"), store.read("job_skills")
     if weeks is not None:
         from hirelens.functions.calendar import week_label
 
-        posts = posts.where(week_label("posted_date").isin(sorted(weeks)))
+        wanted = sorted(weeks)
+        posts = posts.where(week_label("posted_date").isin(wanted))
     fresh = compute_rollups(posts, skills)
     changes = {}
     for name, df in fresh.items():
-        if merge:
+        if weeks is not None:
+            df = store.read(name).where(~F.col("week").isin(sorted(weeks))).unionByName(df)
+        elif merge:
             df = trends.upsert_by_key(store.read(name), df, _ROLLUP_KEYS[name])
         changes[name] = (_checkpointed(df), "replace")
     stamp = store.spark.createDataFrame(
-        [(run_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], EXTRA_SCHEMAS["refresh_log"]
+        [(0, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], EXTRA_SCHEMAS["refresh_log"]
     )
     changes["refresh_log"] = (stamp, "append")
+    return changes
+
+
+def refresh_rollups(store: PostingStore, run_id: int | None = None, merge: bool = True) -> DataFrame:
+    """Recompute the weekly rollups over all postings and publish them with a refresh record.
+
+    Returns the skill rollup as published.
+    """
+    run_id = store.next_run_id() if run_id is None else run_id
+    changes = rollup_changes(store, store.read("job_posts"), store.read("job_skills"), merge=merge)
+    changes["refresh_log"] = (changes["refresh_log"][0].withColumn("run_id", F.lit(run_id).cast("long")), "append")
     store.commit(run_id, changes)
     return store.read("skill_trends")
 
