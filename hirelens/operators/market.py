@@ -619,7 +619,7 @@ r AS (SELECT company, skill, row_number() OVER (PARTITION BY company ORDER BY n
 k AS (SELECT company, count(*) AS skill_count FROM m GROUP BY company),
 t AS (SELECT company, list(skill ORDER BY rk) AS top_skills FROM r WHERE rk <= 5 GROUP BY company)
 SELECT c.company, c.postings, coalesce(k.skill_count, 0) AS skill_count,
-       array_to_string(coalesce(t.top_skills, []), '|') AS top_skills
+       coalesce(t.top_skills, []) AS top_skills
 FROM c LEFT JOIN k USING (company) LEFT JOIN t USING (company)
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hirelens.functions.salary import parse_salary
 from hirelens.functions.skills import category_lookup
 from hirelens.functions.text import is_blank, strip_ws
-from hirelens.operators.enrich import extract_skills, found_skill_structs
+from hirelens.operators.enrich import extract_skills, with_found_skills_of
 from hirelens.sources.tables import Tables, collect_catalog
 
 KEY = ["title", "company", "posted_date"]
@@ -102,8 +102,8 @@ def skill_extraction_gaps(posts: DataFrame, skills: DataFrame, catalog: DataFram
         .groupBy("job_id")
         .agg(F.collect_set("skill").alias("_stored"))
     )
-    found = posts.select(
-        "job_id", F.transform(found_skill_structs(posts, catalog), lambda s: s["skill"]).alias("_found")
+    found = with_found_skills_of(posts.select("job_id", "description"), catalog).select(
+        "job_id", F.col("_found.skill").alias("_found")
     )
     empty = F.array().cast("array<string>")
     both = found.join(stored, "job_id", "left").select(
