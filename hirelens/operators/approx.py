@@ -16,8 +16,9 @@ from hirelens.functions.calendar import STORE_AS_OF, on_or_after, since
 from hirelens.functions.exact import HALF_EVEN, HALF_UP, mean_mid, mid_decimal, mid_hundredths2, round_decimal
 from hirelens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketches; 2% is four of them.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketches (a 2^15
+# register sketch, about 0.6% actual); a 2% error is over three of them.
+DISTINCT_RSD = 0.007
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -2,8 +2,8 @@
 
 Both models train and predict with Spark: the salary estimator is a set of
 grouped medians with fallbacks (computed by distributed quantile sketches),
-the role classifier a multinomial logistic regression over hashed words of
-title and description (Spark ML).  Held-out rows are never used for fitting.
+the role classifier a multinomial naive Bayes model over hashed words of
+title and description (Spark ML), trained in one aggregation pass.  Held-out rows are never used for fitting.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from hirelens.functions.exact import mid_decimal
 from hirelens.functions.roles import classify_columns, profile_entries
 from hirelens.functions.text import strip_ws
 from hirelens.operators.filters import experience_level
-from hirelens.sources.tables import Tables
+from hirelens.sources.tables import Tables, spread
 
 MIN_GROUP = 3
 QUANTILE_ACCURACY = 10_000
@@ -59,10 +59,10 @@ def salary_estimate(posts: DataFrame, role_profiles: DataFrame, holdout_mod: int
 def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 << 18) -> DataFrame:
     """Role category of each raw posting with a title, learned from labelled scrapes."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
-    rows = raw.where(F.col("title").isNotNull()).select(
+    rows = spread(raw.where(F.col("title").isNotNull())).select(
         "ingest_seq",
         "role_category",
         F.concat_ws(" ", F.col("title"), F.col("title"), F.coalesce(F.col("description"), F.lit(""))).alias("text"),
@@ -72,8 +72,8 @@ def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 <<
     indexer = StringIndexer(inputCol="role_category", outputCol="label").fit(train)
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}+#]+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
-    lr = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial")
-    model = Pipeline(stages=[tokens, tf, lr]).fit(indexer.transform(train))
+    nb = NaiveBayes(smoothing=0.1, modelType="multinomial")
+    model = Pipeline(stages=[tokens, tf, nb]).fit(indexer.transform(train))
     back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(indexer.labelsArray[0]))
     return back.transform(model.transform(rows)).select("ingest_seq", "predicted_category", "is_holdout")
 

@@ -140,13 +140,15 @@ def skill_graph_components(skills: DataFrame, min_weight: int = 5, max_rounds: i
 
 
 def skill_rank(
-    skills: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 400, every: int = 10
+    skills: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500, every: int = 10
 ) -> DataFrame:
     """Weighted PageRank of the skill graph by power iteration.
 
-    ``score(v) = (1 - d) / N + d * sum_u score(u) * w(u, v) / W(u)``.  Rounds
-    run in blocks of ``every``; after each block the scores are checkpointed
-    and the largest change is checked against ``tol``.
+    ``score(v) = (1 - d) / N + d * sum_u score(u) * w(u, v) / W(u)``.  Every
+    node has an edge, so each round is one join of the scores with the
+    transition weights and one sum per target.  Rounds run in blocks of
+    ``every``; after each block the scores are checkpointed and iteration
+    stops once no score moved by more than ``tol``.
     """
     und = _undirected(pair_counts(skills))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("_W"))
@@ -164,13 +166,11 @@ def skill_rank(
         prev = scores
         cur = scores
         for _ in range(every):
-            contrib = (
+            cur = (
                 cur.join(trans, cur["node"] == trans["src"])
                 .groupBy("dst")
-                .agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
-            )
-            cur = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("score")
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
+                .withColumnRenamed("dst", "node")
             )
         scores = _cut(cur)
         rounds += every
