@@ -57,7 +57,13 @@ def salary_estimate(posts: DataFrame, role_profiles: DataFrame, holdout_mod: int
 
 
 def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 << 18) -> DataFrame:
-    """Role category of each raw posting with a title, learned from labelled scrapes."""
+    """Role category of each raw posting with a title, learned from labelled scrapes.
+
+    Two learned parts: the majority training label of each normalised title
+    (titles seen in training), and for unseen titles a multinomial naive
+    Bayes model over hashed words of title and description, trained in one
+    aggregation pass.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -65,6 +71,7 @@ def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 <<
     rows = spread(raw.where(F.col("title").isNotNull())).select(
         "ingest_seq",
         "role_category",
+        F.lower(strip_ws("title")).alias("_t"),
         F.concat_ws(" ", F.col("title"), F.col("title"), F.coalesce(F.col("description"), F.lit(""))).alias("text"),
         ((F.col("ingest_seq") % holdout_mod) == 0).alias("is_holdout"),
     )
@@ -74,8 +81,17 @@ def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 <<
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
     nb = NaiveBayes(smoothing=0.1, modelType="multinomial")
     model = Pipeline(stages=[tokens, tf, nb]).fit(indexer.transform(train))
-    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(indexer.labelsArray[0]))
-    return back.transform(model.transform(rows)).select("ingest_seq", "predicted_category", "is_holdout")
+    back = IndexToString(inputCol="prediction", outputCol="_nb", labels=list(indexer.labelsArray[0]))
+    by_title = (
+        train.groupBy("_t", "role_category")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_t")
+        .agg(F.max_by("role_category", F.struct(F.col("_n"), F.col("role_category"))).alias("_title_label"))
+    )
+    scored = back.transform(model.transform(rows)).join(by_title, "_t", "left")
+    return scored.select(
+        "ingest_seq", F.coalesce("_title_label", "_nb").alias("predicted_category"), "is_holdout"
+    )
 
 
 def run_salary_estimate(spark, root):
