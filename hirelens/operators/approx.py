@@ -1,7 +1,8 @@
 """Approximate market figures for very large stores.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) in a
-single aggregate, so no distinct values are shuffled.  Percentiles use
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, 2^16 slots,
+about 0.4% relative standard error) in a single aggregate, so no distinct
+values are shuffled, only one fixed-size sketch per task.  Percentiles use
 Spark's quantile sketch (``percentile_approx``) with the sketch asked for
 the exact position the positional rule names, so only the sketch's rank
 error remains.
@@ -16,24 +17,28 @@ from hirelens.functions.calendar import STORE_AS_OF, on_or_after, since
 from hirelens.functions.exact import HALF_EVEN, HALF_UP, mean_mid, mid_decimal, mid_hundredths2, round_decimal
 from hirelens.sources.tables import Tables
 
-# Relative standard deviation asked of the distinct-count sketches (a 2^15
-# register sketch, about 0.6% actual); a 2% error is over three of them.
-DISTINCT_RSD = 0.007
+# log2 of the sketch slots; 2% is about five standard errors at 2^16.
+SKETCH_LG_K = 16
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def _sketch(c):
+    """Estimated distinct non-NULL values of a column."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K))
+
+
 def approx_market_summary(posts: DataFrame, skills: DataFrame, as_of=STORE_AS_OF) -> DataFrame:
     """Market summary with sketched distinct counts; totals, pay and recency stay exact."""
     head = posts.withColumn("h2", mid_hundredths2()).agg(
         F.count(F.lit(1)).alias("total_jobs"),
-        F.approx_count_distinct("company", DISTINCT_RSD).alias("companies_hiring"),
-        F.approx_count_distinct(F.when(F.col("city") != "", F.col("city")), DISTINCT_RSD).alias("cities"),
+        _sketch("company").alias("companies_hiring"),
+        _sketch(F.when(F.col("city") != "", F.col("city"))).alias("cities"),
         F.sum("h2").alias("_s"),
         F.count("h2").alias("_n"),
         F.count_if(on_or_after("posted_date", since(as_of, 7))).alias("posted_this_week"),
     )
-    uniq = skills.agg(F.approx_count_distinct("skill", DISTINCT_RSD).alias("unique_skills"))
+    uniq = skills.agg(_sketch("skill").alias("unique_skills"))
     return head.crossJoin(uniq).select(
         "total_jobs",
         "companies_hiring",

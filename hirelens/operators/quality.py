@@ -6,8 +6,6 @@ Each check returns the rows to look at; the matching repair in
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,25 +39,36 @@ def natural_key_collisions(posts: DataFrame) -> DataFrame:
 def column_null_profile(posts: DataFrame) -> DataFrame:
     """Per column: NULLs, blank texts and distinct non-NULL values.
 
-    Each column is profiled by its own aggregate, so each reads only that
-    column from Parquet and the distinct count is a plain two-step
-    aggregate rather than a row expansion over all columns.
+    One scan turns every row into (column, value) cells, values as exact
+    text (decimals, dates and timestamps keep their full value), counts the
+    cells per distinct (column, value) with map-side partial aggregation,
+    then folds those counts per column: two shuffles for all columns.
     """
-    parts = []
+    cells = []
     for field in posts.schema.fields:
         c = F.col(field.name)
         is_text = isinstance(field.dataType, T.StringType)
-        stats = posts.select(c).agg(
-            F.count_if(c.isNull()).alias("nulls"),
-            (F.count_if(is_blank(c)) if is_text else F.lit(0).cast("long")).alias("blanks"),
-        )
-        distinct = posts.select(c).where(c.isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
-        parts.append(
-            stats.crossJoin(distinct).select(
-                F.lit(field.name).alias("column_name"), "nulls", "blanks", "distinct_values"
+        cells.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                c.cast("string").alias("v"),
+                (is_blank(c) if is_text else F.lit(False)).alias("blank"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    exploded = posts.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+    per_value = exploded.groupBy("column_name", "v", "blank").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_value.groupBy("column_name").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("blank"), F.col("_n")).otherwise(0)).alias("blanks"),
+        F.count(F.col("v")).alias("distinct_values"),
+    )
+    names = posts.sparkSession.createDataFrame([(f.name,) for f in posts.schema.fields], "column_name string")
+    return names.join(out, "column_name", "left").select(
+        "column_name",
+        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce("blanks", F.lit(0)).cast("long").alias("blanks"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+    )
 
 
 def unknown_skills(skills: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -98,18 +98,24 @@ class PostingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits = None
 
     # ------------------------------------------------------------ metadata
 
-    def commits(self) -> list:
+    def commits(self, refresh: bool = False) -> list:
+        """The commit records (store metadata, one row per published table and run).
+
+        They are read once and kept; this store object is the only writer and
+        updates them as it commits.
+        """
+        if self._commits is not None and not refresh:
+            return self._commits
         path = f"{self.root}/_commits"
-        try:
-            df = self.spark.read.schema(COMMITS_SCHEMA).parquet(path)
-            return collect_catalog(df)
-        except Exception as err:  # an unborn store has no commit folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        if not _exists(self.spark, path):
+            self._commits = []
+        else:
+            self._commits = collect_catalog(self.spark.read.schema(COMMITS_SCHEMA).parquet(path))
+        return self._commits
 
     def next_run_id(self) -> int:
         runs = [c["run_id"] for c in self.commits()]
@@ -160,9 +166,10 @@ class PostingStore:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(run_id, name, mode, None, now) for name, (_, mode) in changes.items()]
         rows += [(run_id, name, "replace", loc, now) for name, loc in (locations or {}).items()]
-        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+        before = list(self.commits())
+        records = self.spark.createDataFrame(rows, COMMITS_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._commits = before + records.collect()
 
     @classmethod
     def open_over(cls, spark: SparkSession, root: str, source: str, tables=None) -> "PostingStore":
@@ -207,8 +214,8 @@ def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
     quarantine = (
         ingest.validated(fresh).where(~F.col("valid")).select("ingest_seq", "batch_id", "reason", "title", "posted_date")
     )
-    posts = _checkpointed(ingest.new_postings(fresh, out))
-    mentions = _checkpointed(ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category"))
+    posts = ingest.new_postings(fresh, out)
+    mentions = ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category")
     changes = {
         "job_posts": (posts, "append"),
         "job_skills": (mentions, "append"),
@@ -263,7 +270,7 @@ def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, mer
             df = store.read(name).where(~F.col("week").isin(sorted(weeks))).unionByName(df)
         elif merge:
             df = trends.upsert_by_key(store.read(name), df, _ROLLUP_KEYS[name])
-        changes[name] = (_checkpointed(df), "replace")
+        changes[name] = (df, "replace")
     stamp = store.spark.createDataFrame(
         [(0, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], EXTRA_SCHEMAS["refresh_log"]
     )
@@ -300,7 +307,7 @@ def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0,
     )
     posts = ingest.new_postings(raw, outcomes)
     mentions = ingest.ingest_job_skills(raw, outcomes, catalogs.skill_catalog).select("job_id", "skill", "category")
-    replace_postings(store, _checkpointed(posts), _checkpointed(mentions))
+    replace_postings(store, posts, mentions)
     refresh_rollups(store, merge=False)
     return _report(store, n)
 
@@ -382,7 +389,7 @@ def compact(store: PostingStore) -> DataFrame:
         F.coalesce("kept_job_id", "job_id").alias("job_id"), "skill", "category", F.col("job_id").alias("_from")
     )
     first = repointed.groupBy("job_id", "skill").agg(F.min_by("category", "_from").alias("category"))
-    replace_postings(store, _checkpointed(survivors), _checkpointed(first))
+    replace_postings(store, survivors, first)
     return moved
 
 
@@ -419,14 +426,14 @@ def backfill_salaries(store: PostingStore) -> DataFrame:
             for c in posts.columns
         ]
     )
-    store.commit(store.next_run_id(), {"job_posts": (_checkpointed(patched), "replace")})
+    store.commit(store.next_run_id(), {"job_posts": (patched, "replace")})
     return fill
 
 
 def remove_orphans(store: PostingStore) -> DataFrame:
     orphans = _checkpointed(quality.orphan_skill_rows(store.read("job_skills"), store.read("job_posts")))
     kept = store.read("job_skills").join(store.read("job_posts").select("job_id"), "job_id", "left_semi")
-    store.commit(store.next_run_id(), {"job_skills": (_checkpointed(kept), "replace")})
+    store.commit(store.next_run_id(), {"job_skills": (kept, "replace")})
     return orphans
 
 
@@ -434,13 +441,13 @@ def fix_categories(store: PostingStore, catalog: DataFrame) -> DataFrame:
     skills = store.read("job_skills")
     wrong = _checkpointed(quality.category_backfill(skills, catalog))
     fixed = skills.select("job_id", "skill", category_lookup("skill", catalog).alias("category"))
-    store.commit(store.next_run_id(), {"job_skills": (_checkpointed(fixed), "replace")})
+    store.commit(store.next_run_id(), {"job_skills": (fixed, "replace")})
     return wrong
 
 
 def upsert_skill_trends(store: PostingStore) -> DataFrame:
     merged = trends.upsert_skill_trends(store.read("skill_trends"), store.read("job_posts"), store.read("job_skills"))
-    store.commit(store.next_run_id(), {"skill_trends": (_checkpointed(merged), "replace")})
+    store.commit(store.next_run_id(), {"skill_trends": (merged, "replace")})
     return store.read("skill_trends")
 
 
