@@ -38,12 +38,12 @@ def approx_market_summary(posts: DataFrame, skills: DataFrame, as_of=STORE_AS_OF
         F.count("h2").alias("_n"),
         F.count_if(on_or_after("posted_date", since(as_of, 7))).alias("posted_this_week"),
     )
-    uniq = skills.agg(_sketch("skill").alias("unique_skills"))
-    return head.crossJoin(uniq).select(
+    uniq = skills.select(_sketch("skill")).scalar()
+    return head.select(
         "total_jobs",
         "companies_hiring",
         "cities",
-        "unique_skills",
+        uniq.alias("unique_skills"),
         mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary_lpa"),
         "posted_this_week",
     )

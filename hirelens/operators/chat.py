@@ -80,13 +80,13 @@ def append_chat_turns(chat_asks: DataFrame, chat_log: DataFrame) -> DataFrame:
     The ids are numbered over the pending requests only (a queue drained per
     run), offset by the largest logged id from a one-row aggregate.
     """
-    base = chat_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    base = chat_log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     turns = pending_turns(chat_asks)
     order = [F.col("asked_at").asc(), F.col("request_id").asc()]
     numbered = turns.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
-    return numbered.crossJoin(base).select(
+    return numbered.select(
         "request_id",
-        (F.col("_base") + F.col("_n")).cast("long").alias("id"),
+        (base + F.col("_n")).cast("long").alias("id"),
         "session_id",
         F.lit("user").alias("role"),
         "message",
@@ -114,16 +114,14 @@ def chat_context(posts: DataFrame, skills: DataFrame) -> DataFrame:
     head = pp.agg(
         F.count(F.lit(1)).alias("_jobs"), F.sum("h2").alias("_s"), F.count("h2").alias("_n")
     )
-    companies = posts.select("company").where(F.col("company").isNotNull()).distinct().agg(
-        F.count(F.lit(1)).alias("_companies")
-    )
-    totals = head.crossJoin(companies).select(
+    companies = market.distinct_count(posts, "company")
+    totals = head.select(
         F.explode(
             F.array(
                 F.struct(F.lit(1).alias("rank"), F.lit("postings").alias("name"),
                          F.col("_jobs").alias("postings"), F.lit(None).cast("double").alias("avg_salary")),
                 F.struct(F.lit(2).alias("rank"), F.lit("companies").alias("name"),
-                         F.col("_companies").alias("postings"), F.lit(None).cast("double").alias("avg_salary")),
+                         companies.alias("postings"), F.lit(None).cast("double").alias("avg_salary")),
                 F.struct(F.lit(3).alias("rank"), F.lit("avg_salary").alias("name"),
                          F.lit(None).cast("long").alias("postings"),
                          mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary")),
@@ -212,8 +210,7 @@ def assemble_messages(
     ctx = render_context(chat_context(posts, skills))
     return (
         hist.join(asks.select("request_id", F.col("message").alias("user_message")), "request_id")
-        .crossJoin(ctx)
-        .select("request_id", "session_id", "history", "user_message", "system_context")
+        .select("request_id", "session_id", "history", "user_message", ctx.scalar().alias("system_context"))
     )
 
 

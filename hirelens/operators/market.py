@@ -45,13 +45,14 @@ def mentions(posts: DataFrame, skills: DataFrame, *cols: str) -> DataFrame:
     return skills.join(posts.select("job_id", *cols), "job_id")
 
 
-def _one_row_count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def row_count(df: DataFrame):
+    """Number of rows of ``df`` as a scalar subquery (computed once, used as a value)."""
+    return df.select(F.count(F.lit(1))).scalar()
 
 
-def _distinct_count(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Exact distinct count as its own two-step aggregate (no row expansion)."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct().agg(F.count(F.lit(1)).alias(name))
+def distinct_count(df: DataFrame, col: str):
+    """Exact distinct non-NULL values as a scalar subquery: a two-step aggregate, no row expansion."""
+    return row_count(df.select(col).where(F.col(col).isNotNull()).distinct())
 
 
 # --------------------------------------------------------------------- health
@@ -63,8 +64,7 @@ def dataset_counts(posts: DataFrame, skills: DataFrame, as_of=STORE_AS_OF) -> Da
         F.count(F.lit(1)).alias("jobs_in_db"),
         F.count_if(on_or_after("posted_date", since(as_of, 7))).alias("posted_this_week"),
     )
-    s = _one_row_count(skills, "skills_in_db")
-    return p.crossJoin(s).select("jobs_in_db", "skills_in_db", "posted_this_week")
+    return p.select("jobs_in_db", row_count(skills).alias("skills_in_db"), "posted_this_week")
 
 
 def market_summary(posts: DataFrame, skills: DataFrame, as_of=STORE_AS_OF) -> DataFrame:
@@ -76,21 +76,13 @@ def market_summary(posts: DataFrame, skills: DataFrame, as_of=STORE_AS_OF) -> Da
         F.count("h2").alias("_n"),
         F.count_if(on_or_after("posted_date", since(as_of, 7))).alias("posted_this_week"),
     )
-    companies = _distinct_count(posts, "company", "companies_hiring")
-    cities = _distinct_count(posts.where(F.col("city") != ""), "city", "cities")
-    uniq = _distinct_count(skills, "skill", "unique_skills")
-    return (
-        head.crossJoin(companies)
-        .crossJoin(cities)
-        .crossJoin(uniq)
-        .select(
-            "total_jobs",
-            "companies_hiring",
-            "cities",
-            "unique_skills",
-            mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary_lpa"),
-            "posted_this_week",
-        )
+    return head.select(
+        "total_jobs",
+        distinct_count(posts, "company").alias("companies_hiring"),
+        distinct_count(posts.where(F.col("city") != ""), "city").alias("cities"),
+        distinct_count(skills, "skill").alias("unique_skills"),
+        mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary_lpa"),
+        "posted_this_week",
     )
 
 
@@ -110,17 +102,17 @@ def top_skills(
     ``role_title`` restricts the postings, denominator included.
     """
     sel = filter_role(posts, role_title)
-    total = _one_row_count(sel, "_total")
+    total = row_count(sel)
     m = mentions(priced(sel), skills, "h2")
     if category:
         m = m.where(F.col("category") == F.lit(category))
     agg = m.groupBy("skill").agg(
         F.count(F.lit(1)).alias("job_count"), F.sum("h2").alias("_s"), F.count("h2").alias("_n")
     )
-    out = agg.crossJoin(total).select(
+    out = agg.select(
         "skill",
         "job_count",
-        percent("job_count", "_total", 1, HALF_UP).alias("pct"),
+        percent("job_count", total, 1, HALF_UP).alias("pct"),
         mean_mid("_s", "_n", 0, HALF_UP).alias("avg_salary"),
     )
     ranked = top_k(out, [F.col("job_count").desc(), F.col("skill").asc()], limit)
@@ -177,18 +169,18 @@ def skill_categories(skills: DataFrame) -> DataFrame:
 
 def city_demand(posts: DataFrame, limit: int = 15) -> DataFrame:
     """Cities by postings, with mean pay and share of all postings (blank cities in the denominator)."""
-    total = _one_row_count(posts, "_total")
+    total = row_count(posts)
     agg = (
         priced(posts)
         .where(F.col("city").isNotNull() & (F.col("city") != ""))
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("jobs"), F.sum("h2").alias("_s"), F.count("h2").alias("_n"))
     )
-    out = agg.crossJoin(total).select(
+    out = agg.select(
         "city",
         "jobs",
         mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary"),
-        percent("jobs", "_total", 1, HALF_UP).alias("pct"),
+        percent("jobs", total, 1, HALF_UP).alias("pct"),
     )
     ranked = top_k(out, [F.col("jobs").desc(), F.col("city").asc()], limit)
     return ranked.select("rank", "city", "jobs", "avg_salary", "pct")
@@ -256,7 +248,7 @@ def company_top_skills(posts: DataFrame, skills: DataFrame, k: int = 5) -> DataF
 def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFrame:
     """City demand after canonicalising city names; every canonical city ranked."""
     aliases = city_alias_map(city_aliases)
-    total = _one_row_count(posts, "_total")
+    total = row_count(posts)
     norm = priced(posts).withColumn("city_norm", normalize_city("city", aliases))
     agg = (
         norm.where(F.col("city_norm") != "")
@@ -268,11 +260,11 @@ def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFra
             F.countDistinct("city").alias("raw_names"),
         )
     )
-    out = agg.crossJoin(total).select(
+    out = agg.select(
         "city_norm",
         "jobs",
         mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary"),
-        percent("jobs", "_total", 1, HALF_UP).alias("pct"),
+        percent("jobs", total, 1, HALF_UP).alias("pct"),
         "raw_names",
     )
     ranked = top_k(out, [F.col("jobs").desc(), F.col("city_norm").asc()], None)

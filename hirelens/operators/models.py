@@ -50,9 +50,8 @@ def salary_estimate(posts: DataFrame, role_profiles: DataFrame, holdout_mod: int
     for i, keys in enumerate(levels):
         med = train.groupBy(*keys).agg(_median("mid").alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
         out = out.join(med.where(F.col(f"_n{i}") >= MIN_GROUP).drop(f"_n{i}"), keys, "left")
-    overall = train.agg(_median("mid").alias("_all"))
-    out = out.crossJoin(overall)
-    pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], F.col("_all"), F.lit(0.0))
+    overall = train.select(_median("mid")).scalar()
+    pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], overall, F.lit(0.0))
     return out.select("job_id", pred.cast("double").alias("predicted_mid"), "is_holdout")
 
 

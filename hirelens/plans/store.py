@@ -313,11 +313,16 @@ def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0,
 
 
 def _report(store: PostingStore, n: int) -> DataFrame:
+    def count(name):
+        return store.read(name).select(F.count(F.lit(1))).scalar()
+
     p = store.read("job_posts").agg(F.count(F.lit(1)).alias("jobs_in_db"))
-    s = store.read("job_skills").agg(F.count(F.lit(1)).alias("skills_in_db"))
-    t = store.read("skill_trends").agg(F.count(F.lit(1)).alias("trend_rows"))
-    c = store.read("chat_log").agg(F.count(F.lit(1)).alias("chat_rows"))
-    return p.crossJoin(s).crossJoin(t).crossJoin(c)
+    return p.select(
+        "jobs_in_db",
+        count("job_skills").alias("skills_in_db"),
+        count("skill_trends").alias("trend_rows"),
+        count("chat_log").alias("chat_rows"),
+    )
 
 
 def scrape_run(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
