@@ -49,10 +49,35 @@ def recent_history(chat_log: DataFrame, limit: int = HISTORY_TURNS) -> DataFrame
     )
 
 
+def next_role(chat_log: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each message with the role of the next message of its session (NULL for the last).
+
+    A long session is not sorted in one task: the log is range-partitioned
+    on (session_id, created_at, id), so a large session is cut into ordered
+    chunks held by consecutive partitions.  Each chunk finds next roles on
+    its own; the last message of a chunk takes the role of the first message
+    of the same session in the following partition.
+    """
+    spark = chat_log.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["session_id", "created_at", "id"]
+    ranged = chat_log.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    w = Window.partitionBy("session_id", "_chunk").orderBy("created_at", "id")
+    local = ranged.withColumn("_next", F.lead("role").over(w))
+    heads = (
+        local.groupBy("session_id", "_chunk")
+        .agg(F.min_by("role", F.struct("created_at", "id")).alias("_head"))
+        .select("session_id", (F.col("_chunk") - 1).alias("_chunk"), "_head")
+    )
+    return local.join(heads, ["session_id", "_chunk"], "left").select(
+        *chat_log.columns,
+        F.when(F.col("_next").isNull(), F.col("_head")).otherwise(F.col("_next")).alias("_next"),
+    )
+
+
 def session_activity(chat_log: DataFrame) -> DataFrame:
     """Per session: message counts by role, unanswered user turns, first and last activity."""
-    w = Window.partitionBy("session_id").orderBy(*_log_order())
-    nxt = chat_log.select("session_id", "role", "created_at", F.lead("role").over(w).alias("_next"))
+    nxt = next_role(chat_log)
     unanswered = (F.col("role") == "user") & (F.col("_next").isNull() | (F.col("_next") != "assistant"))
     return nxt.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("messages"),

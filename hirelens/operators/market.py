@@ -109,10 +109,10 @@ def top_skills(
     agg = m.groupBy("skill").agg(
         F.count(F.lit(1)).alias("job_count"), F.sum("h2").alias("_s"), F.count("h2").alias("_n")
     )
-    out = agg.select(
+    out = agg.withColumn("_total", total).select(
         "skill",
         "job_count",
-        percent("job_count", total, 1, HALF_UP).alias("pct"),
+        percent("job_count", "_total", 1, HALF_UP).alias("pct"),
         mean_mid("_s", "_n", 0, HALF_UP).alias("avg_salary"),
     )
     ranked = top_k(out, [F.col("job_count").desc(), F.col("skill").asc()], limit)
@@ -176,11 +176,11 @@ def city_demand(posts: DataFrame, limit: int = 15) -> DataFrame:
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("jobs"), F.sum("h2").alias("_s"), F.count("h2").alias("_n"))
     )
-    out = agg.select(
+    out = agg.withColumn("_total", total).select(
         "city",
         "jobs",
         mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary"),
-        percent("jobs", total, 1, HALF_UP).alias("pct"),
+        percent("jobs", "_total", 1, HALF_UP).alias("pct"),
     )
     ranked = top_k(out, [F.col("jobs").desc(), F.col("city").asc()], limit)
     return ranked.select("rank", "city", "jobs", "avg_salary", "pct")
@@ -260,11 +260,11 @@ def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFra
             F.countDistinct("city").alias("raw_names"),
         )
     )
-    out = agg.select(
+    out = agg.withColumn("_total", total).select(
         "city_norm",
         "jobs",
         mean_mid("_s", "_n", 1, HALF_UP).alias("avg_salary"),
-        percent("jobs", total, 1, HALF_UP).alias("pct"),
+        percent("jobs", "_total", 1, HALF_UP).alias("pct"),
         "raw_names",
     )
     ranked = top_k(out, [F.col("jobs").desc(), F.col("city_norm").asc()], None)

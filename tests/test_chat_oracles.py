@@ -51,3 +51,14 @@ def test_assemble_messages_sees_earlier_requests(spark):
     assert [h.content for h in out[11].history] == ["hi", "hello", "q1"]
     assert out[12].session_id == "default" and out[12].history == []
     assert "totals" in out[10].system_context
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 16, 64])
+def test_next_role_across_chunks_equals_plain_lead(spark, odd, chunks):
+    from pyspark.sql import Window
+
+    log = read_table(spark, odd, "chat_log")
+    w = Window.partitionBy("session_id").orderBy("created_at", "id")
+    want = log.select("id", F.lead("role").over(w).alias("n"))
+    got = chat.next_role(log, chunks).select("id", F.col("_next").alias("n"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
