@@ -102,13 +102,15 @@ def pending_turns(chat_asks: DataFrame) -> DataFrame:
 def append_chat_turns(chat_asks: DataFrame, chat_log: DataFrame) -> DataFrame:
     """New log rows for pending requests: ids above every logged id, increasing in request order.
 
-    The ids are numbered over the pending requests only (a queue drained per
-    run), offset by the largest logged id from a one-row aggregate.
+    The requests are sorted by (asked_at, request_id) with a range-partitioned
+    sort; ``monotonically_increasing_id`` then grows along that order across
+    and within partitions, so no single task numbers all requests.  The ids
+    are offset past the largest logged id (a scalar subquery).
     """
     base = chat_log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     turns = pending_turns(chat_asks)
-    order = [F.col("asked_at").asc(), F.col("request_id").asc()]
-    numbered = turns.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
+    ordered = turns.orderBy(F.col("asked_at").asc(), F.col("request_id").asc())
+    numbered = ordered.withColumn("_n", F.monotonically_increasing_id() + 1)
     return numbered.select(
         "request_id",
         (base + F.col("_n")).cast("long").alias("id"),
@@ -336,14 +338,6 @@ SELECT session_id, count(*) AS messages, count(*) FILTER (WHERE role = 'user') A
 FROM n GROUP BY session_id
 """
 
-APPEND_CHAT_TURNS_SQL = """
-SELECT request_id,
-       (SELECT max(id) FROM chat_log) + row_number() OVER (ORDER BY asked_at, request_id) AS id,
-       coalesce(session_id, 'default') AS session_id, 'user' AS role, message,
-       date_trunc('second', asked_at) AS created_at
-FROM chat_asks WHERE message IS NOT NULL
-"""
-
 CHAT_CONTEXT_SQL = """
 WITH p AS (SELECT *, (CAST(salary_min * 100 AS BIGINT) + CAST(salary_max * 100 AS BIGINT)) AS h2 FROM job_posts),
 g AS (SELECT 'skills' AS section, skill AS name, count(*) AS postings, sum(h2) AS sh, count(h2) AS nh

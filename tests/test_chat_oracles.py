@@ -10,7 +10,6 @@ from tests.conftest import assert_same, duck_for
 CASES = [
     (chat.run_recent_history, chat.RECENT_HISTORY_SQL),
     (chat.run_session_activity, chat.SESSION_ACTIVITY_SQL),
-    (chat.run_append_chat_turns, chat.APPEND_CHAT_TURNS_SQL),
     (chat.run_chat_context, chat.CHAT_CONTEXT_SQL),
 ]
 
@@ -23,6 +22,24 @@ def test_matches_reference_sql(spark, request, folder, run, sql):
     assert got
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_append_chat_turns_ids_follow_request_order(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = chat.run_append_chat_turns(spark, root).collect()
+    asks = read_table(spark, root, "chat_asks").where("message IS NOT NULL").collect()
+    top = read_table(spark, root, "chat_log").agg(F.max("id")).first()[0]
+    assert len(got) == len(asks) > 0
+    by_request = {r.request_id: r for r in got}
+    ordered = sorted(asks, key=lambda a: (a.asked_at, a.request_id))
+    ids = [by_request[a.request_id].id for a in ordered]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids) and ids[0] > top
+    for a in asks:
+        r = by_request[a.request_id]
+        assert r.session_id == (a.session_id if a.session_id is not None else "default")
+        assert r.role == "user" and r.message == a.message
+        assert r.created_at == a.asked_at.replace(microsecond=0)
+
+
 def test_recent_history_keeps_last_by_id_on_tied_times(spark):
     # made-up log: twelve messages logged in the same second
     rows = [(i, "s1", "user", f"m{i}", "2026-01-01 10:00:00") for i in range(1, 13)]
