@@ -87,6 +87,10 @@ COMMITS_SCHEMA = T.StructType(
 
 ROLLUPS = ("skill_trends", "company_stats", "city_stats")
 
+# Commit records kept in memory by a store object (a few per run).  A store
+# with more should first be compacted, which starts each table afresh.
+COMMIT_ROW_LIMIT = 1_000_000
+
 
 def _schema(name: str) -> T.StructType:
     return SCHEMAS.get(name) or EXTRA_SCHEMAS[name]
@@ -114,7 +118,8 @@ class PostingStore:
         if not _exists(self.spark, path):
             self._commits = []
         else:
-            self._commits = collect_catalog(self.spark.read.schema(COMMITS_SCHEMA).parquet(path))
+            records = self.spark.read.schema(COMMITS_SCHEMA).parquet(path)
+            self._commits = collect_catalog(records, COMMIT_ROW_LIMIT)
         return self._commits
 
     def next_run_id(self) -> int:
