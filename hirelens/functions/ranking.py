@@ -48,3 +48,26 @@ def ordered_names(df: DataFrame, group: list[str], order: list[Column], k: int,
             lambda x: x["v"],
         ).alias(out)
     )
+
+
+def rank_all(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
+    """A 1-based rank over every row by ``order`` without gathering rows in one task.
+
+    The rows are sorted with a range-partitioned sort and pinned with
+    ``checkpoint()`` (so both passes see the same partitions); each row's
+    ``monotonically_increasing_id`` holds its partition and its position in
+    it.  Per-partition row counts (one small row per partition) give each
+    partition's offset, and the rank is offset plus position.  ``order`` must
+    end with a unique key.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+    pinned = sorted_rows.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mono"), 33)
+    sizes = pinned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = pinned.withColumn("_part", part).join(offsets, "_part").withColumn(
+        rank,
+        (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_part"), 33)) + 1).cast("int"),
+    )
+    return ranked.drop("_part", "_mono", "_offset")

@@ -27,7 +27,7 @@ from hirelens.functions.exact import (
     sql_mean_mid,
     sql_round_ratio,
 )
-from hirelens.functions.ranking import ordered_names, top_k, top_k_per_group
+from hirelens.functions.ranking import ordered_names, rank_all, top_k, top_k_per_group
 from hirelens.functions.roles import classify_columns, profile_entries
 from hirelens.functions.salary import bracket_position, salary_bracket
 from hirelens.functions.text import city_alias_map, normalize_city
@@ -267,7 +267,7 @@ def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFra
         percent("jobs", "_total", 1, HALF_UP).alias("pct"),
         "raw_names",
     )
-    ranked = top_k(out, [F.col("jobs").desc(), F.col("city_norm").asc()], None)
+    ranked = rank_all(out, [F.col("jobs").desc(), F.col("city_norm").asc()])
     return ranked.select("rank", "city_norm", "jobs", "avg_salary", "pct", "raw_names")
 
 
