@@ -33,6 +33,7 @@ def _extract(spark, texts):
 
 
 def test_extract_skills_overlaps_and_boundaries(spark):
+    # made-up description snippets for the test
     got = _extract(
         spark,
         ["MySQL and mysql", "R programming", "We use R", "excellent", "épython", "", None,
@@ -69,6 +70,7 @@ def test_extract_skills_matches_brute_force_on_odd_rows(spark, odd):
 
 
 def test_parse_salary_cases(spark):
+    # made-up salary texts for the test
     cases = [
         ("6-12 LPA", 6.0, 12.0), ("10 LPA", 10.0, 10.0), ("15-20 lakhs", 15.0, 20.0),
         ("₹8,00,000 - ₹15,00,000", 8.0, 15.0), ("Rs. 4.5 to 7 lakh", 4.5, 7.0),
