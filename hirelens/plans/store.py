@@ -29,6 +29,7 @@ from hirelens.operators import quality, trends
 from hirelens.plans import generate, ingest
 from hirelens.sources.schemas import SCHEMAS
 from hirelens.sources.tables import Tables, collect_catalog, new_work_path
+from hirelens.sources.tables import path_exists as _exists
 
 EXTRA_SCHEMAS = {
     "ingest_log": T.StructType(
@@ -85,8 +86,6 @@ COMMITS_SCHEMA = T.StructType(
     ]
 )
 
-ROLLUPS = ("skill_trends", "company_stats", "city_stats")
-
 # Commit records kept in memory by a store object (a few per run).  A store
 # with more should first be compacted, which starts each table afresh.
 COMMIT_ROW_LIMIT = 1_000_000
@@ -191,12 +190,6 @@ class PostingStore:
         return store
 
 
-def _exists(spark, path):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ------------------------------------------------------------------ jobs
 
 

@@ -18,7 +18,8 @@ from hirelens.sources.schemas import SCHEMAS
 CATALOG_ROW_LIMIT = 20_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     base = root.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if _exists(spark, candidate):
+        if path_exists(spark, candidate):
             return spark.read.schema(schema).parquet(candidate)
     return spark.createDataFrame([], schema)
 
@@ -117,6 +118,7 @@ __all__ = [
     "empty_table",
     "load_postings",
     "new_work_path",
+    "path_exists",
     "read_table",
     "run_load_postings",
     "shared_work_dir",
