@@ -114,5 +114,5 @@ def assert_same(spark_df, con, sql):
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"\nspark : {a}\noracle: {b}"
+        assert a == b, f"\nspark: {a}\nsql  : {b}"
     return got
