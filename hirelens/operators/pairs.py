@@ -43,9 +43,14 @@ def pair_counts(skills: DataFrame) -> DataFrame:
 
 
 def skill_support(skills: DataFrame) -> DataFrame:
-    return skills.where(F.col("skill").isNotNull()).groupBy("skill").agg(
-        F.countDistinct("job_id").alias("support")
-    )
+    """Postings per skill.
+
+    Mention rows are unique per (job_id, skill), so a plain count is the
+    number of postings; unlike a distinct count it is pre-aggregated in
+    every task, and a skill held by a large share of postings sends one row
+    per task to its reducer instead of all its posting ids.
+    """
+    return skills.where(F.col("skill").isNotNull()).groupBy("skill").agg(F.count(F.lit(1)).alias("support"))
 
 
 def skill_pair_graph(skills: DataFrame) -> DataFrame:

@@ -83,8 +83,10 @@ def unknown_skills(skills: DataFrame, catalog: DataFrame) -> DataFrame:
         if r["k"] is not None and r["k"] not in first:
             first[r["k"]] = r["skill"]
     unknown = skills.where(~F.col("skill").isin(names)) if names else skills
+    # Mention rows are unique per (job_id, skill): postings equal mention rows,
+    # counted with map-side partial aggregation even for a very common name.
     agg = unknown.groupBy("skill").agg(
-        F.count(F.lit(1)).alias("mentions"), F.countDistinct("job_id").alias("postings")
+        F.count(F.lit(1)).alias("mentions"), F.count(F.col("job_id")).alias("postings")
     )
     if first:
         mapping = F.create_map(*[x for k, v in first.items() for x in (F.lit(k), F.lit(v))])
