@@ -200,6 +200,36 @@ def render_context(context: DataFrame) -> DataFrame:
     )
 
 
+def preceding_turns(stream: DataFrame, turns: int, chunks: int | None = None) -> DataFrame:
+    """Each turn with ``history``: the ``turns`` turns before it in its session, oldest first.
+
+    ``stream`` is ordered within a session by (_k, _t, _i).  A busy session
+    is not gathered in one task: the turns are range-partitioned on
+    (session, order) into chunks of at least ``turns`` rows each; every
+    chunk also receives the last ``turns`` rows of the chunk before it, so
+    the sliding window at a chunk's start sees the turns it needs.
+    """
+    spark = stream.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(n, stream.count() // max(1, 4 * turns)))
+    order = ["session_id", "_k", "_t", "_i"]
+    ranged = stream.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    newest = Window.partitionBy("session_id", "_chunk").orderBy(
+        F.col("_k").desc(), F.col("_t").desc(), F.col("_i").desc()
+    )
+    carried = (
+        ranged.withColumn("_r", F.row_number().over(newest))
+        .where(F.col("_r") <= turns)
+        .drop("_r")
+        .withColumn("_chunk", F.col("_chunk") + 1)
+        .withColumn("_carry", F.lit(True))
+    )
+    combined = ranged.withColumn("_carry", F.lit(False)).unionByName(carried)
+    w = Window.partitionBy("session_id", "_chunk").orderBy("_k", "_t", "_i").rowsBetween(-turns, -1)
+    with_history = combined.withColumn("history", F.collect_list(F.struct(F.col("role"), F.col("content"))).over(w))
+    return with_history.where(~F.col("_carry")).drop("_carry", "_chunk")
+
+
 def assemble_messages(
     chat_asks: DataFrame, chat_log: DataFrame, posts: DataFrame, skills: DataFrame, turns: int = HISTORY_TURNS
 ) -> DataFrame:
@@ -229,11 +259,7 @@ def assemble_messages(
         F.lit("user").alias("role"),
         F.col("message").alias("content"),
     )
-    stream = logged.unionByName(asked)
-    w = Window.partitionBy("session_id").orderBy("_k", "_t", "_i").rowsBetween(-turns, -1)
-    hist = stream.withColumn(
-        "history", F.collect_list(F.struct(F.col("role"), F.col("content"))).over(w)
-    ).where(F.col("_k") == 1)
+    hist = preceding_turns(logged.unionByName(asked), turns).where(F.col("_k") == 1)
     ctx = render_context(chat_context(posts, skills))
     return (
         hist.join(asks.select("request_id", F.col("message").alias("user_message")), "request_id")

@@ -79,3 +79,18 @@ def test_next_role_across_chunks_equals_plain_lead(spark, odd, chunks):
     want = log.select("id", F.lead("role").over(w).alias("n"))
     got = chat.next_role(log, chunks).select("id", F.col("_next").alias("n"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("chunks", [1, 4, 50])
+def test_preceding_turns_across_chunks_equals_plain_window(spark, odd, chunks):
+    from pyspark.sql import Window
+
+    log = read_table(spark, odd, "chat_log")
+    stream = log.select(
+        "session_id", F.lit(0).alias("_k"), F.col("created_at").alias("_t"), F.col("id").alias("_i"),
+        F.lit(None).cast("long").alias("request_id"), "role", F.col("message").alias("content"),
+    )
+    w = Window.partitionBy("session_id").orderBy("_k", "_t", "_i").rowsBetween(-3, -1)
+    want = stream.select("_i", F.collect_list(F.struct("role", "content")).over(w).alias("h"))
+    got = chat.preceding_turns(stream, 3, chunks).select("_i", F.col("history").alias("h"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
