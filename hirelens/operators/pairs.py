@@ -76,6 +76,25 @@ def skill_pairs(skills: DataFrame, min_count: int = 3, limit: int = 25, label: b
     return ranked.select(*cols)
 
 
+def skill_pair_lift(skills: DataFrame, min_count: int = 5, limit: int = 25) -> DataFrame:
+    """Skill pairs that go together more often than their popularity predicts.
+
+    ``lift = co_occurrences * postings / (support1 * support2)``, where
+    ``postings`` counts the distinct posting ids with mentions; a lift above
+    1 means the pair is bundled on purpose rather than two common skills
+    meeting by chance.  Pairs need ``min_count`` postings; ranked by lift
+    descending, then skill1, skill2.
+    """
+    postings = skills.where(F.col("skill").isNotNull()).select("job_id").distinct().select(F.count(F.lit(1))).scalar()
+    graph = skill_pair_graph(skills).where(F.col("weight") >= min_count).withColumn("_n", postings)
+    lift = (F.col("weight") * F.col("_n")).cast("double") / (F.col("support1") * F.col("support2")).cast("double")
+    scored = graph.select(
+        "skill1", "skill2", F.col("weight").alias("co_occurrences"), lift.alias("lift")
+    )
+    ranked = top_k(scored, [F.col("lift").desc(), F.col("skill1").asc(), F.col("skill2").asc()], limit)
+    return ranked.select("rank", "skill1", "skill2", "co_occurrences", "lift")
+
+
 def approx_skill_pairs(skills: DataFrame, limit: int = 25, probe_skills: int = 64) -> DataFrame:
     """The strongest pairs without counting every pair.
 
@@ -201,6 +220,10 @@ def run_skill_pair_graph(spark, root):
     return skill_pair_graph(Tables(spark, root).job_skills)
 
 
+def run_skill_pair_lift(spark, root):
+    return skill_pair_lift(Tables(spark, root).job_skills)
+
+
 def run_approx_skill_pairs(spark, root):
     return approx_skill_pairs(Tables(spark, root).job_skills)
 
@@ -252,3 +275,14 @@ r AS (
 c AS (SELECT node, min(label) AS component FROM r GROUP BY node)
 SELECT node AS skill, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
+
+SKILL_PAIR_LIFT_SQL = _PAIRS + """,
+s AS (SELECT skill, count(*) AS support FROM d GROUP BY skill),
+n AS (SELECT count(DISTINCT job_id) AS postings FROM d)
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, skill1, skill2) AS INTEGER) AS rank, skill1, skill2,
+       co_occurrences, lift
+FROM (SELECT skill1, skill2, w AS co_occurrences,
+             CAST(w * n.postings AS DOUBLE) / CAST(s1.support * s2.support AS DOUBLE) AS lift
+      FROM p JOIN s s1 ON s1.skill = skill1 JOIN s s2 ON s2.skill = skill2, n WHERE w >= 5)
+ORDER BY rank LIMIT 25
+"""
