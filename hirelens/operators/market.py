@@ -372,6 +372,12 @@ def salary_percentiles_per_title(posts: DataFrame) -> DataFrame:
     return _positional_percentiles(_salaried_mids(posts, "title"), ["title"])
 
 
+def salary_percentiles_per_company(posts: DataFrame) -> DataFrame:
+    """The positional percentiles of every named employer (not NULL or '') with salaried postings."""
+    named = posts.where(F.col("company").isNotNull() & (F.col("company") != ""))
+    return _positional_percentiles(_salaried_mids(named, "company"), ["company"])
+
+
 def salary_by_title(
     posts: DataFrame, role_title: str | None = None, min_jobs: int = 3, limit: int = 15
 ) -> DataFrame:
@@ -494,6 +500,10 @@ def run_salary_percentiles_per_title(spark, root):
     return salary_percentiles_per_title(Tables(spark, root).job_posts)
 
 
+def run_salary_percentiles_per_company(spark, root):
+    return salary_percentiles_per_company(Tables(spark, root).job_posts)
+
+
 def run_salary_by_title(spark, root):
     return salary_by_title(Tables(spark, root).job_posts)
 
@@ -657,6 +667,7 @@ FROM r {'GROUP BY ' + group if group else ''}
 SALARY_PERCENTILES_SQL = _percentiles_sql("TRUE", None)
 SALARY_PERCENTILES_BY_ROLE_SQL = _percentiles_sql(f"{_ASCII} LIKE '%data analyst%'", None)
 SALARY_PERCENTILES_PER_TITLE_SQL = _percentiles_sql("TRUE", "title")
+SALARY_PERCENTILES_PER_COMPANY_SQL = _percentiles_sql("company IS NOT NULL AND company <> ''", "company")
 
 
 def _salary_by_title_sql(where: str, min_jobs: int) -> str:

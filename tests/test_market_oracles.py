@@ -25,6 +25,7 @@ CASES = [
     (market.run_salary_percentiles, market.SALARY_PERCENTILES_SQL),
     (market.run_salary_percentiles_by_role, market.SALARY_PERCENTILES_BY_ROLE_SQL),
     (market.run_salary_percentiles_per_title, market.SALARY_PERCENTILES_PER_TITLE_SQL),
+    (market.run_salary_percentiles_per_company, market.SALARY_PERCENTILES_PER_COMPANY_SQL),
     (market.run_salary_by_title, market.SALARY_BY_TITLE_SQL),
     (market.run_salary_by_title_for_role, market.SALARY_BY_TITLE_FOR_ROLE_SQL),
     (filters.run_filter_role, filters.FILTER_ROLE_SQL),
