@@ -3,7 +3,7 @@
 Weeks are Monday-based ``YYYY-Www`` labels (``W00`` before a year's first
 Monday).  The rollups are keyed by (skill, week), (company, week) and
 (city, week); they are computed in one grouped plan each, never per week or
-per group, and are what the store keeps partitioned by ``week``.
+per group, and are the rollup tables the store publishes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from hirelens.functions.exact import (
     sql_mean_mid,
     sql_round_ratio,
 )
-from hirelens.functions.ranking import ordered_names, top_k
+from hirelens.functions.ranking import ordered_names, top_k, top_k_per_group
 from hirelens.operators.market import mentions, priced
 from hirelens.sources.tables import Tables
 
@@ -94,6 +94,32 @@ def skill_velocity(posts: DataFrame, skills: DataFrame, top_n: int = 20, as_of=S
     return ranked.select("rank", "skill", "current_count", "previous_count", "velocity_pct", "trend")
 
 
+def city_skill_velocity(posts: DataFrame, skills: DataFrame, top_n: int = 10, as_of=STORE_AS_OF) -> DataFrame:
+    """Per named city: skill mentions of the last 28 days against the 28 before, top ``top_n`` by change.
+
+    Same windows, percent change and trend labels as ``skill_velocity``; the
+    per-city cut is a ``row_number`` limit applied on both sides of the shuffle.
+    """
+    cut = since(as_of, 28)
+    recent = posts.where(
+        on_or_after("posted_date", since(as_of, 56)) & F.col("city").isNotNull() & (F.col("city") != "")
+    ).select("job_id", "posted_date", "city")
+    agg = mentions(recent, skills, "posted_date", "city").groupBy("city", "skill").agg(
+        F.count_if(F.col("posted_date") >= F.lit(cut)).alias("current_count"),
+        F.count_if(F.col("posted_date") < F.lit(cut)).alias("previous_count"),
+    )
+    change = (F.col("current_count") - F.col("previous_count")) * F.lit(100)
+    vel = F.when(F.col("previous_count") == 0, F.lit(100.0)).otherwise(
+        round_ratio(change, "previous_count", 1, HALF_EVEN)
+    )
+    out = agg.withColumn("velocity_pct", vel).withColumn(
+        "trend",
+        F.when(F.col("velocity_pct") > 10, "rising").when(F.col("velocity_pct") < -10, "falling").otherwise("stable"),
+    )
+    ranked = top_k_per_group(out, ["city"], [F.col("velocity_pct").desc(), F.col("skill").asc()], top_n)
+    return ranked.select("city", "rank", "skill", "current_count", "previous_count", "velocity_pct", "trend")
+
+
 def weekly_source_mix(posts: DataFrame) -> DataFrame:
     """Per week and job board: postings and share of the week's postings."""
     wk = posts.where(F.col("posted_date").isNotNull()).select(
@@ -198,6 +224,11 @@ def run_skill_velocity(spark, root, top_n=20, as_of=STORE_AS_OF):
     return skill_velocity(t.job_posts, t.job_skills, top_n, as_of)
 
 
+def run_city_skill_velocity(spark, root, top_n=10, as_of=STORE_AS_OF):
+    t = Tables(spark, root)
+    return city_skill_velocity(t.job_posts, t.job_skills, top_n, as_of)
+
+
 def run_weekly_source_mix(spark, root):
     return weekly_source_mix(Tables(spark, root).job_posts)
 
@@ -257,6 +288,21 @@ SELECT CAST(row_number() OVER (ORDER BY velocity_pct DESC, skill) AS INTEGER) AS
 FROM v ORDER BY rank LIMIT 20
 """
 
+CITY_SKILL_VELOCITY_SQL = f"""
+WITH c AS (SELECT city, skill,
+             count(*) FILTER (WHERE posted_date >= DATE '2026-06-02') AS current_count,
+             count(*) FILTER (WHERE posted_date < DATE '2026-06-02') AS previous_count
+           FROM job_skills JOIN job_posts USING (job_id)
+           WHERE posted_date >= DATE '2026-05-05' AND city IS NOT NULL AND city <> '' GROUP BY city, skill),
+v AS (SELECT *, CASE WHEN previous_count = 0 THEN 100.0
+                ELSE {sql_round_ratio('(current_count - previous_count) * 100', 'previous_count', 1, HALF_EVEN)}
+                END AS velocity_pct FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY velocity_pct DESC, skill) AS INTEGER) AS rank FROM v)
+SELECT city, rank, skill, current_count, previous_count, velocity_pct,
+       CASE WHEN velocity_pct > 10 THEN 'rising' WHEN velocity_pct < -10 THEN 'falling' ELSE 'stable' END AS trend
+FROM r WHERE rank <= 10
+"""
+
 WEEKLY_SOURCE_MIX_SQL = f"""
 WITH a AS (SELECT {_WEEK} AS week, source, count(*) AS postings FROM job_posts
            WHERE posted_date IS NOT NULL GROUP BY 1, 2)
