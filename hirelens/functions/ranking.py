@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.sources.tables import pin
+
 
 def top_k(df: DataFrame, order: list[Column], k: int | None, rank: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows by ``order`` (all rows when ``k`` is None) with a 1-based rank.
@@ -61,7 +63,7 @@ def rank_all(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFram
     end with a unique key.
     """
     sorted_rows = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
-    pinned = sorted_rows.checkpoint(eager=True)
+    pinned = pin(sorted_rows)
     part = F.shiftright(F.col("_mono"), 33)
     sizes = pinned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

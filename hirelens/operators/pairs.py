@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.graph import connected_components
 from hirelens.functions.ranking import top_k
-from hirelens.sources.tables import Tables
+from hirelens.sources.tables import Tables, pin
 
 
 def skill_sets(skills: DataFrame) -> DataFrame:
@@ -129,42 +130,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise into the checkpoint folder, dropping the lineage."""
-    return df.checkpoint(eager=True)
-
-
-def skill_graph_components(skills: DataFrame, min_weight: int = 5, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the graph of pairs with weight ``>= min_weight``.
-
-    Minimum-label propagation: each node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
-    """
+def skill_graph_components(skills: DataFrame, min_weight: int = 5) -> DataFrame:
+    """Connected components of the graph of pairs with weight ``>= min_weight``, named by their first skill."""
     edges = pair_counts(skills).where(F.col("weight") >= min_weight)
-    und = _cut(_undirected(edges).select("src", "dst"))
-    labels = _cut(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_cand")
-        )
-        nxt = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("_cand", "label")).alias("label"),
-            (F.coalesce("_cand", "label") < F.col("label")).alias("_moved"),
-        )
-        nxt = _cut(nxt)
-        moved = nxt.where("_moved").limit(1).count()
-        labels = nxt.select("node", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("skill"), F.col("label").alias("component"), "size"
-    )
+    labels = connected_components(edges.select(F.col("skill1").alias("u"), F.col("skill2").alias("v")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("skill"), "component", "size")
 
 
 def skill_rank(
-    skills: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500, every: int = 10
+    skills: DataFrame, damping: float = 0.85, tol: float = 1e-8, every: int = 10
 ) -> DataFrame:
     """Weighted PageRank of the skill graph by power iteration.
 
@@ -172,11 +147,12 @@ def skill_rank(
     node has an edge, so each round is one join of the scores with the
     transition weights and one sum per target.  Rounds run in blocks of
     ``every``; after each block the scores are checkpointed and iteration
-    stops once no score moved by more than ``tol``.
+    stops once no score moved by more than the share ``tol`` of itself.  Each
+    round shrinks the distance to the result by ``damping``, so that comes.
     """
     und = _undirected(pair_counts(skills))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("_W"))
-    trans = _cut(
+    trans = pin(
         und.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("p"))
     )
     nodes = trans.select(F.col("src").alias("node")).distinct()
@@ -184,9 +160,8 @@ def skill_rank(
     if n == 0:
         return nodes.select(F.col("node").alias("skill"), F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
-    scores = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
-    rounds = 0
-    while rounds < max_rounds:
+    scores = pin(nodes.withColumn("score", F.lit(1.0 / n)))
+    while True:
         prev = scores
         cur = scores
         for _ in range(every):
@@ -196,14 +171,13 @@ def skill_rank(
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
                 .withColumnRenamed("dst", "node")
             )
-        scores = _cut(cur)
-        rounds += every
+        scores = pin(cur)
         delta = (
             scores.join(prev.withColumnRenamed("score", "_prev"), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("_prev"))).alias("d"))
+            .agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score")).alias("d"))
             .first()["d"]
         )
-        if delta is None or delta < tol:
+        if delta < tol:
             break
     return scores.select(F.col("node").alias("skill"), "score")
 

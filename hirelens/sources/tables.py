@@ -8,6 +8,8 @@ reads as an empty, typed DataFrame.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,18 +94,39 @@ def run_load_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder named by ``spark.checkpoint.dir``."""
+    """The scratch folder that all executors share, named by ``spark.checkpoint.dir``.
+
+    A session in local mode without that setting gets a temporary folder, as
+    driver and executors are one process there; on a cluster it is an error.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext._jsc.sc()
+    if not d and context.getCheckpointDir().isDefined():
+        d = context.getCheckpointDir().get()
     if not d:
-        jd = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jd.get() if jd.isDefined() else None
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not context.isLocal():
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        d = tempfile.mkdtemp(prefix="hirelens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", d)
+    if not context.getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and go on from a table of it in the shared folder.
+
+    This cuts the lineage as ``checkpoint()`` does, but runs the last stage
+    once instead of twice, and later reads fetch only the columns they use.
+    Any executor can reread the table after another one is lost.
+    """
+    path = new_work_path(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared scratch folder, unique per call."""
     import uuid
@@ -119,6 +142,7 @@ __all__ = [
     "load_postings",
     "new_work_path",
     "path_exists",
+    "pin",
     "read_table",
     "run_load_postings",
     "shared_work_dir",
