@@ -100,7 +100,7 @@ def _gather(cut: int):
 
 def _entries(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and step of the probes for pairs at a level."""
-    start = mix(pairs + U(level) * U(0xD1B54A32D192ED03))
+    start = mix(pairs + U(level * 0xD1B54A32D192ED03 % (1 << 64)))
     return start, (start >> U(32)) | U(1)
 
 
