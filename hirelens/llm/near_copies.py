@@ -292,6 +292,17 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
 
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, without all but the first of each group of near copies.
+
+    The smallest ``doc_id`` stays.  Rows without an id stay, and so do texts without words.  Rows that repeat
+    an id stay or go together.
+    """
+    groups = jaccard_groups(docs, width, percent)
+    others = pin(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct())
+    return docs.join(others, docs["doc_id"] == others["_copy"], "left_anti")
+
+
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return jaccard_groups(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=90)
