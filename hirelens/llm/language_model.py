@@ -31,7 +31,7 @@ MU = 1000.0
 #: Filter bits for each stored entry, and probes for each lookup: about one wrong hit in a thousand.
 BITS_EACH, PROBES = 14, 9
 #: Corpus text behind one segment of the model, and the most bytes of model in one broadcast.
-SEGMENT_TEXT, BLOCK_BYTES = 16 << 20, 96 << 20
+SEGMENT_TEXT, BLOCK_BYTES = 16 << 20, 48 << 20
 #: Words that a task gathers before it passes their counts on.
 FLUSH_WORDS = 4_000_000
 
@@ -132,14 +132,14 @@ def _merged(rows: pa.Table) -> pa.Table:
 class ModelBlock:
     """Some consecutive segments of the model, with the corpus totals."""
 
-    def __init__(self, cut: int, rows: list, totals: dict):
-        rows = sorted(rows, key=lambda r: r["segment"])
-        self.cut, self.totals = cut, totals
-        self.first, self.last = (rows[0]["segment"], rows[-1]["segment"]) if rows else (0, 0)
-        join = lambda name, kind: np.concatenate([np.empty(0, kind), *(np.frombuffer(r[name], kind) for r in rows)])
+    def __init__(self, cut: int, first: int, last: int, rows: pa.Table, totals: dict):
+        self.cut, self.first, self.last, self.totals = cut, first, last, totals
+        rows = rows.sort_by("segment")
+        views = lambda name, kind: (np.frombuffer(x.as_buffer(), kind) for x in rows.column(name))
+        join = lambda name, kind: np.concatenate([np.empty(0, kind), *views(name, kind)])
         self.words, self.word_counts, self.bits = join("words", U), join("word_counts", np.uint32), join("filter", np.uint8)
         self.sizes = np.zeros(self.last - self.first + 1, np.int64)
-        self.sizes[[r["segment"] - self.first for r in rows]] = [8 * len(r["filter"]) for r in rows]
+        self.sizes[rows.column("segment").to_numpy() - first] = [8 * len(x) for x in views("filter", np.uint8)]
         self.offsets = np.cumsum(self.sizes) - self.sizes
 
     def _count_words(self, words: np.ndarray) -> np.ndarray:
@@ -197,10 +197,9 @@ def train(docs: DataFrame) -> tuple[list[Broadcast], dict]:
     each = max(1, (1 << cut) // (1 + (row[2] or 0) // BLOCK_BYTES))
     blocks = []
     for first in range(0, 1 << cut, each):
-        rows = model.where(F.col("segment").between(first, first + each - 1)).collect()
-        block = ModelBlock(cut, rows, totals)
-        block.first, block.last = (first, first) if not rows else (block.first, block.last)
-        blocks.append(docs.sparkSession.sparkContext.broadcast(block))
+        last = min(first + each, 1 << cut) - 1
+        part = model.where(F.col("segment").between(first, last)).select("segment", "words", "word_counts", "filter")
+        blocks.append(docs.sparkSession.sparkContext.broadcast(ModelBlock(cut, first, last, part.toArrow(), totals)))
     return blocks, totals
 
 
