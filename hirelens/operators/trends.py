@@ -65,7 +65,11 @@ def compare_skills(
 
 def skill_trend(posts: DataFrame, skills: DataFrame, skill="Python", weeks: int = 12, as_of=STORE_AS_OF):
     """Weekly mention counts of one exactly named skill."""
-    return compare_skills(posts, skills, skill, weeks, as_of).select("week", "mentions")
+    recent = posts.where(on_or_after("posted_date", since(as_of, 7 * weeks))).select(
+        "job_id", week_label("posted_date").alias("week")
+    )
+    named = skills.where(F.col("skill") == F.lit(skill)).join(recent, "job_id")
+    return named.groupBy("week").agg(F.count(F.lit(1)).alias("mentions"))
 
 
 def skill_velocity(posts: DataFrame, skills: DataFrame, top_n: int = 20, as_of=STORE_AS_OF) -> DataFrame:

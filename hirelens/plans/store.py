@@ -1,34 +1,35 @@
-"""The posting store on plain Parquet: write runs, commit them, read committed data.
+"""The posting store on plain Parquet: write folders, publish them, read what is published.
 
 Layout under the store root::
 
-    <table>/run_id=<n>/part-*.parquet    data written by run n
-    _commits/part-*.parquet              (run_id, table_name, mode, location, committed_at)
-
-A job writes every table it changes under its own ``run_id`` and then
-appends one small commit file naming them.  Readers only see committed
-runs, so a failed job leaves the store as it was, and re-running a job with
-the same ``run_id`` overwrites its own uncommitted output.  A commit in
-``replace`` mode hides all earlier runs of that table (reseed, compaction,
-rollup snapshots); ``append`` adds to them (ingest).  A commit may point at
-an existing dataset instead of copying it (``location``), which is how a
-store is opened over tables that already exist.
+    <table>/<unique name>/part-*.parquet   data of one job
+    _state/<n>.json                        the store after its n-th change
+
+A state file lists each table's live folders, the last increment taken from
+each stream, and the numbers given to generated batches.  A job writes
+new folders and then publishes all its changes with the next state file, so a
+failed job leaves the store as it was.  The file must not exist yet: of two jobs
+that publish at once, one fails and can be run again.  Every read starts from the
+newest state, so several store objects can share a root.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.functions.calendar import STORE_AS_OF
+from hirelens.functions.calendar import STORE_AS_OF, as_date, week_label
 from hirelens.functions.skills import category_lookup
 from hirelens.operators import quality, trends
 from hirelens.plans import generate, ingest
 from hirelens.sources.schemas import SCHEMAS
-from hirelens.sources.tables import Tables, collect_catalog, new_work_path
+from hirelens.sources.tables import Tables, new_work_path, pin
 from hirelens.sources.tables import path_exists as _exists
 
 EXTRA_SCHEMAS = {
@@ -76,108 +77,97 @@ EXTRA_SCHEMAS = {
     ),
 }
 
-COMMITS_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-# Commit records kept in memory by a store object (a few per run).  A store
-# with more should first be compacted, which starts each table afresh.
-COMMIT_ROW_LIMIT = 1_000_000
+#: Arrival numbers from here on belong to generated postings.
+GENERATED_FROM = 1 << 60
 
 
 def _schema(name: str) -> T.StructType:
     return SCHEMAS.get(name) or EXTRA_SCHEMAS[name]
 
 
+class StoreChanged(RuntimeError):
+    """Another job changed the same tables meanwhile; nothing was published, so the job can be run again."""
+
+
 class PostingStore:
-    """A folder of committed runs; see the module docstring."""
+    """A folder of published tables; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = None
-
-    # ------------------------------------------------------------ metadata
-
-    def commits(self, refresh: bool = False) -> list:
-        """The commit records (store metadata, one row per published table and run).
-
-        They are read once and kept; this store object is the only writer and
-        updates them as it commits.
-        """
-        if self._commits is not None and not refresh:
-            return self._commits
-        path = f"{self.root}/_commits"
-        if not _exists(self.spark, path):
-            self._commits = []
-        else:
-            records = self.spark.read.schema(COMMITS_SCHEMA).parquet(path)
-            self._commits = collect_catalog(records, COMMIT_ROW_LIMIT)
-        return self._commits
-
-    def next_run_id(self) -> int:
-        runs = [c["run_id"] for c in self.commits()]
-        return (max(runs) + 1) if runs else 1
-
-    def is_committed(self, run_id: int) -> bool:
-        return any(c["run_id"] == run_id for c in self.commits())
-
-    # --------------------------------------------------------------- reads
+        self._read: dict[str, list[str]] = {}
+
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_state/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def state(self) -> dict:
+        """The newest published state."""
+        empty = {"version": 0, "tables": {}, "streams": {}, "batches": {}, "numbered": 0}
+        if not _exists(self.spark, f"{self.root}/_state"):
+            return empty
+        folder, files = self._path("")
+        versions = [int(f.getPath().getName()[:-5]) for f in files.listStatus(folder) if f.getPath().getName().endswith(".json")]
+        if not versions:
+            return empty
+        stream = files.open(self._path(f"{max(versions)}.json")[0])
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def has_increment(self, stream: str, batch_id: int) -> bool:
+        """Whether a stream's increment is already in the store."""
+        return self.state()["streams"].get(stream, -1) >= batch_id
 
     def read(self, name: str) -> DataFrame:
-        """Committed rows of a table (an empty typed table when nothing is committed)."""
-        schema = _schema(name)
-        mine = sorted((c for c in self.commits() if c["table_name"] == name), key=lambda c: c["run_id"])
-        last_replace = max((c["run_id"] for c in mine if c["mode"] == "replace"), default=None)
-        live = [c for c in mine if last_replace is None or c["run_id"] >= last_replace]
-        frames = []
-        owned = [c["run_id"] for c in live if c["location"] is None]
-        if owned:
-            with_run = T.StructType(schema.fields + [T.StructField("run_id", T.LongType())])
-            frames.append(
-                self.spark.read.schema(with_run)
-                .parquet(f"{self.root}/{name}")
-                .where(F.col("run_id").isin(owned))
-                .drop("run_id")
-            )
-        for c in live:
-            if c["location"] is not None:
-                frames.append(self.spark.read.schema(schema).parquet(c["location"]))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    # -------------------------------------------------------------- writes
-
-    def _write(self, run_id: int, name: str, df: DataFrame) -> None:
-        cols = [f.name for f in _schema(name).fields]
-        path = f"{self.root}/{name}/run_id={run_id}"
-        df.select(*cols).write.mode("overwrite").parquet(path)
-
-    def commit(self, run_id: int, changes: dict, locations: dict | None = None) -> None:
-        """Write each ``name -> (DataFrame, mode)`` under ``run_id``, then publish them together."""
-        for name, (df, _) in changes.items():
-            self._write(run_id, name, df)
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(run_id, name, mode, None, now) for name, (_, mode) in changes.items()]
-        rows += [(run_id, name, "replace", loc, now) for name, loc in (locations or {}).items()]
-        before = list(self.commits())
-        records = self.spark.createDataFrame(rows, COMMITS_SCHEMA)
-        records.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._commits = before + records.collect()
+        """Published rows of a table (an empty typed table when there are none)."""
+        folders = self.state()["tables"].get(name, [])
+        self._read[name] = folders
+        if not folders:
+            return self.spark.createDataFrame([], _schema(name))
+        return self.spark.read.schema(_schema(name)).parquet(*folders)
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.select(*_schema(name).names).write.parquet(path)
+        return path
+
+    def commit(self, changes: dict, increment: tuple[str, int] | None = None, batch: str | None = None, size: int = 0) -> None:
+        """Write each ``name -> (DataFrame, mode)`` and publish all together.
+
+        Mode ``append`` adds to the table, ``replace`` takes its place.  ``increment`` is the stream and batch id that
+        the changes come from; ``batch`` and ``size`` are a generated batch and how many numbers it uses.
+        """
+        written = {name: (self._write(name, df), mode) for name, (df, mode) in changes.items()}
+        self._publish(written, increment, batch, size)
+
+    def _publish(self, written: dict, increment=None, batch=None, size: int = 0) -> None:
+        state, read = self.state(), self._read
+        self._read = {}
+        if moved := [name for name in written if name in read and read[name] != state["tables"].get(name, [])]:
+            raise StoreChanged(f"changed since this job read them: {', '.join(moved)}")
+        for name, (path, mode) in written.items():
+            state["tables"][name] = (state["tables"].get(name, []) if mode == "append" else []) + [path]
+        if increment:
+            state["streams"][increment[0]] = increment[1]
+        if batch and batch not in state["batches"]:
+            state["batches"][batch] = state["numbered"]
+            state["numbered"] += size
+        state["version"] += 1
+        path, files = self._path(f"{state['version']}.json")
+        try:
+            out = files.create(path, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in str(error.java_exception):
+                raise StoreChanged(f"another job published version {state['version']} first") from error
+            raise
+        out.write(bytearray(json.dumps(state), "utf-8"))
+        out.close()
 
     @classmethod
     def open_over(cls, spark: SparkSession, root: str, source: str, tables=None) -> "PostingStore":
-        """A new store whose first run points at existing tables under ``source`` (no copy)."""
+        """A new store whose first state points at existing tables under ``source`` (no copy)."""
         store = cls(spark, root)
         names = tables or ("job_posts", "job_skills", "skill_trends", "chat_log")
         locations = {}
@@ -186,7 +176,7 @@ class PostingStore:
                 if _exists(spark, candidate):
                     locations[name] = candidate
                     break
-        store.commit(0, {}, locations)
+        store._publish({name: (path, "replace") for name, path in locations.items()})
         return store
 
 
@@ -195,7 +185,7 @@ class PostingStore:
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Pin a result that is read after the tables it came from are rewritten."""
-    return df.checkpoint(eager=True)
+    return pin(df)
 
 
 def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
@@ -205,7 +195,8 @@ def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
     re-running the same batches inserts nothing.  The outcomes are pinned
     (checkpointed) because they are read after the store has changed.
     """
-    seen = store.read("ingest_log").select("ingest_seq")
+    low, high = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    seen = store.read("ingest_log").select("ingest_seq").where(F.col("ingest_seq").between(F.lit(low), F.lit(high)))
     fresh = _checkpointed(raw.join(seen, "ingest_seq", "left_anti"))
     out = _checkpointed(ingest.ingest_outcomes(fresh, store.read("job_posts")))
     log = out.join(fresh.select("ingest_seq", "batch_id"), "ingest_seq")
@@ -223,20 +214,22 @@ def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
     return out, changes
 
 
-def ingest_into(store: PostingStore, raw: DataFrame, catalog: DataFrame, run_id: int | None = None) -> DataFrame:
-    """Ingest raw postings as one committed run; returns the per-row outcomes.
-
-    A run id that is already committed is not processed again (a replayed
-    stream increment).
-    """
-    run_id = store.next_run_id() if run_id is None else run_id
-    if store.is_committed(run_id):
-        return store.read("ingest_log").drop("batch_id").where(F.lit(False))
+def ingest_into(store: PostingStore, raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ingest raw postings and publish them in one step; returns the per-row outcomes."""
     out, changes = ingest_changes(store, raw, catalog)
-    store.commit(run_id, changes)
+    store.commit(changes)
     return out
 
 
+def with_rollups(store: PostingStore, changes: dict) -> dict:
+    """Ingest changes together with the rollups of the weeks that their new postings fall in."""
+    posts, skills = changes["job_posts"][0], changes["job_skills"][0]
+    days = [r[0] for r in posts.select("posted_date").where("posted_date is not null").distinct().collect()]
+    every_post = store.read("job_posts").unionByName(posts)
+    every_skill = store.read("job_skills").unionByName(skills)
+    return changes | rollup_changes(store, every_post, every_skill, days=days)
+
+
 def compute_rollups(posts: DataFrame, skills: DataFrame) -> dict:
     return {
         "skill_trends": trends.weekly_skill_trends(posts, skills),
@@ -248,49 +241,46 @@ def compute_rollups(posts: DataFrame, skills: DataFrame) -> dict:
 _ROLLUP_KEYS = {"skill_trends": ["skill", "week"], "company_stats": ["company", "week"], "city_stats": ["city", "week"]}
 
 
-def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, merge=True, weeks=None) -> dict:
-    """The three rollups recomputed over ``posts`` as table changes (snapshots).
+def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, merge=True, days=None) -> dict:
+    """The three rollups recomputed over ``posts`` as table changes (snapshots), with a refresh record.
 
     ``merge``: new rows replace stored rows of the same key, other stored
-    rows stay.  ``weeks``: only those week labels are recomputed, from the
-    postings of those weeks alone (a date-bounded scan), and every stored row
-    of those weeks is replaced while other weeks are kept as they are.
+    rows stay.  ``days``: only the weeks of these dates are recomputed, from a
+    scan bounded by their first and last day, and every stored row of those weeks
+    is replaced while other weeks are kept as they are.
     """
-    if weeks is not None:
-        from hirelens.functions.calendar import week_label
-
-        wanted = sorted(weeks)
-        posts = posts.where(week_label("posted_date").isin(wanted))
-    fresh = compute_rollups(posts, skills)
+    weeks = None
+    if days is not None:
+        first, last = (min(days), max(days)) if days else (_dt.date(1970, 1, 1), _dt.date(1970, 1, 1))
+        near = F.col("posted_date").between(F.lit(first - _dt.timedelta(7)), F.lit(last + _dt.timedelta(7)))
+        touched = store.spark.createDataFrame([(d,) for d in days], "day date").select(week_label("day").alias("week"))
+        weeks = sorted({r["week"] for r in touched.collect()})
+        posts = posts.where(near & week_label("posted_date").isin(weeks))
     changes = {}
-    for name, df in fresh.items():
+    for name, df in compute_rollups(posts, skills).items():
+        if weeks == []:
+            break
         if weeks is not None:
-            df = store.read(name).where(~F.col("week").isin(sorted(weeks))).unionByName(df)
+            df = store.read(name).where(~F.col("week").isin(weeks)).unionByName(df)
         elif merge:
             df = trends.upsert_by_key(store.read(name), df, _ROLLUP_KEYS[name])
         changes[name] = (df, "replace")
-    stamp = store.spark.createDataFrame(
-        [(0, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], EXTRA_SCHEMAS["refresh_log"]
-    )
-    changes["refresh_log"] = (stamp, "append")
-    return changes
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = store.spark.createDataFrame([(store.state()["version"] + 1, now)], EXTRA_SCHEMAS["refresh_log"])
+    return changes | {"refresh_log": (stamp, "append")}
 
 
-def refresh_rollups(store: PostingStore, run_id: int | None = None, merge: bool = True) -> DataFrame:
+def refresh_rollups(store: PostingStore, merge: bool = True) -> DataFrame:
     """Recompute the weekly rollups over all postings and publish them with a refresh record.
 
     Returns the skill rollup as published.
     """
-    run_id = store.next_run_id() if run_id is None else run_id
-    changes = rollup_changes(store, store.read("job_posts"), store.read("job_skills"), merge=merge)
-    changes["refresh_log"] = (changes["refresh_log"][0].withColumn("run_id", F.lit(run_id).cast("long")), "append")
-    store.commit(run_id, changes)
+    store.commit(rollup_changes(store, store.read("job_posts"), store.read("job_skills"), merge=merge))
     return store.read("skill_trends")
 
 
-def replace_postings(store: PostingStore, posts: DataFrame, skills: DataFrame, run_id: int | None = None) -> None:
-    run_id = store.next_run_id() if run_id is None else run_id
-    store.commit(run_id, {"job_posts": (posts, "replace"), "job_skills": (skills, "replace")})
+def replace_postings(store: PostingStore, posts: DataFrame, skills: DataFrame) -> None:
+    store.commit({"job_posts": (posts, "replace"), "job_skills": (skills, "replace")})
 
 
 def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
@@ -323,48 +313,49 @@ def _report(store: PostingStore, n: int) -> DataFrame:
     )
 
 
-def scrape_run(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
-    """Generate ``n`` postings, ingest the new ones, report counts; rollups are left alone."""
-    before_p = store.read("job_posts").count()
-    before_s = store.read("job_skills").count()
+def _generated(store: PostingStore, catalogs: Tables, n: int, seed: int, as_of) -> tuple[DataFrame, str]:
+    """A generated batch as arrivals, and its name.
+
+    The store numbers each batch once, above all scraped arrivals, so the same batch is known again and different
+    ones never share a number.
+    """
     gen = generate.generate_postings(
         store.spark, catalogs.role_profiles, catalogs.experience_levels, catalogs.name_lists, n, seed, as_of
     )
-    batch = int(as_date_ordinal(as_of))
-    raw = generate.generated_as_raw(gen, catalogs.role_profiles, batch_id=batch, seq_base=_seq_base(seed, as_of), as_of=as_of)
-    out = ingest_into(store, raw, catalogs.skill_catalog)
-    inserted = out.where(F.col("outcome") == "inserted").select("ingest_seq")
-    new_mentions = (
-        raw.join(inserted, "ingest_seq")
-        .select(F.explode(F.array_distinct(F.filter("skills", lambda x: x.isNotNull()))).alias("s"))
-        .count()
-    )
-    n_ins = inserted.count()
-    return store.spark.createDataFrame(
-        [(int(n), n_ins, before_p + n_ins, before_s + new_mentions)],
-        "jobs_scraped bigint, jobs_inserted bigint, total_in_db bigint, total_skills bigint",
-    )
-
+    state, day = store.state(), as_date(as_of)
+    name = f"{day} {seed} {n}"
+    base = GENERATED_FROM + state["batches"].get(name, state["numbered"])
+    raw = generate.generated_as_raw(gen, catalogs.role_profiles, batch_id=day.toordinal(), seq_base=base, as_of=as_of)
+    return raw, name
 
-def as_date_ordinal(as_of) -> int:
-    from hirelens.functions.calendar import as_date
 
-    return as_date(as_of).toordinal()
+def _counts(store: PostingStore) -> tuple[int, int]:
+    return store.read("job_posts").count(), store.read("job_skills").count()
 
 
-def _seq_base(seed: int, as_of) -> int:
-    """Arrival numbers of a generated batch: distinct per (day, seed), above scraped ones."""
-    return (1 << 60) + ((as_date_ordinal(as_of) * 1000 + int(seed) % 1000) << 20)
+def scrape_run(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
+    """Generate ``n`` postings, ingest the new ones, report counts; rollups are left alone."""
+    raw, name = _generated(store, catalogs, n, seed, as_of)
+    out, changes = ingest_changes(store, raw, catalogs.skill_catalog)
+    store.commit(changes, batch=name, size=n)
+    posts, skills = _counts(store)
+    return store.spark.createDataFrame(
+        [(int(n), out.where("outcome = 'inserted'").count(), posts, skills)],
+        "jobs_scraped bigint, jobs_inserted bigint, total_in_db bigint, total_skills bigint",
+    )
 
 
 def daily_refresh(store: PostingStore, catalogs: Tables, n: int = 200, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
-    """Scrape a small batch, then bring every rollup up to date; one row with the refresh time."""
-    rep = scrape_run(store, catalogs, n, seed, as_of).first()
-    refresh_rollups(store)
+    """Scrape a small batch and bring every rollup up to date, published as one change; one row with the refresh time."""
+    raw, name = _generated(store, catalogs, n, seed, as_of)
+    out, changes = ingest_changes(store, raw, catalogs.skill_catalog)
+    posts = store.read("job_posts").unionByName(changes["job_posts"][0])
+    skills = store.read("job_skills").unionByName(changes["job_skills"][0])
+    store.commit(changes | rollup_changes(store, posts, skills), batch=name, size=n)
     trend_rows = store.read("skill_trends").count()
     stamp = store.read("refresh_log").agg(F.max("refreshed_at")).first()[0]
     return store.spark.createDataFrame(
-        [(int(n), rep["jobs_inserted"], rep["total_in_db"], trend_rows, stamp)],
+        [(int(n), out.where("outcome = 'inserted'").count(), store.read("job_posts").count(), trend_rows, stamp)],
         "jobs_generated bigint, jobs_inserted bigint, total_in_db bigint, trend_rows bigint, refreshed_at timestamp",
     )
 
@@ -373,11 +364,7 @@ def seed_if_empty(store: PostingStore, catalogs: Tables, n: int = 1000, seed: in
     """Seed an empty store with generated postings; refresh the rollups either way."""
     seeded = store.read("job_posts").isEmpty()
     if seeded:
-        gen = generate.generate_postings(
-            store.spark, catalogs.role_profiles, catalogs.experience_levels, catalogs.name_lists, n, seed, as_of
-        )
-        raw = generate.generated_as_raw(gen, catalogs.role_profiles, batch_id=0, as_of=as_of)
-        ingest_into(store, raw, catalogs.skill_catalog)
+        scrape_run(store, catalogs, n, seed, as_of)
     refresh_rollups(store)
     jobs = store.read("job_posts").count()
     return store.spark.createDataFrame([(bool(seeded), jobs)], "seeded boolean, jobs_in_db bigint")
@@ -410,7 +397,7 @@ def compact_plan(posts: DataFrame) -> DataFrame:
 def backfill_skills(store: PostingStore, catalog: DataFrame) -> DataFrame:
     """Append mentions found in the text of postings that have none."""
     found = _checkpointed(quality.skills_backfill(store.read("job_posts"), store.read("job_skills"), catalog))
-    store.commit(store.next_run_id(), {"job_skills": (found, "append")})
+    store.commit({"job_skills": (found, "append")})
     return found
 
 
@@ -429,14 +416,14 @@ def backfill_salaries(store: PostingStore) -> DataFrame:
             for c in posts.columns
         ]
     )
-    store.commit(store.next_run_id(), {"job_posts": (patched, "replace")})
+    store.commit({"job_posts": (patched, "replace")})
     return fill
 
 
 def remove_orphans(store: PostingStore) -> DataFrame:
     orphans = _checkpointed(quality.orphan_skill_rows(store.read("job_skills"), store.read("job_posts")))
     kept = store.read("job_skills").join(store.read("job_posts").select("job_id"), "job_id", "left_semi")
-    store.commit(store.next_run_id(), {"job_skills": (kept, "replace")})
+    store.commit({"job_skills": (kept, "replace")})
     return orphans
 
 
@@ -444,13 +431,13 @@ def fix_categories(store: PostingStore, catalog: DataFrame) -> DataFrame:
     skills = store.read("job_skills")
     wrong = _checkpointed(quality.category_backfill(skills, catalog))
     fixed = skills.select("job_id", "skill", category_lookup("skill", catalog).alias("category"))
-    store.commit(store.next_run_id(), {"job_skills": (fixed, "replace")})
+    store.commit({"job_skills": (fixed, "replace")})
     return wrong
 
 
 def upsert_skill_trends(store: PostingStore) -> DataFrame:
     merged = trends.upsert_skill_trends(store.read("skill_trends"), store.read("job_posts"), store.read("job_skills"))
-    store.commit(store.next_run_id(), {"skill_trends": (merged, "replace")})
+    store.commit({"skill_trends": (merged, "replace")})
     return store.read("skill_trends")
 
 
@@ -458,7 +445,7 @@ def append_chat_turns(store: PostingStore, chat_asks: DataFrame) -> DataFrame:
     from hirelens.operators.chat import append_chat_turns as turns
 
     new = _checkpointed(turns(chat_asks, store.read("chat_log")))
-    store.commit(store.next_run_id(), {"chat_log": (new.drop("request_id"), "append")})
+    store.commit({"chat_log": (new.drop("request_id"), "append")})
     return new
 
 
@@ -479,10 +466,8 @@ def run_upsert_skill_trends_store(spark, root):
     return upsert_skill_trends(_fresh_store(spark, root, "upsert"))
 
 
-def run_reseed(spark, root, seed=11, as_of=STORE_AS_OF):
-    t = Tables(spark, root)
-    store = _fresh_store(spark, root, "reseed")
-    return reseed(store, t, n=t.job_posts.count(), seed=seed, as_of=as_of)
+def run_reseed(spark, root, n=1000, seed=11, as_of=STORE_AS_OF):
+    return reseed(_fresh_store(spark, root, "reseed"), Tables(spark, root), n, seed, as_of)
 
 
 def run_seed_if_empty(spark, root, n=1000, seed=11, as_of=STORE_AS_OF):

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators import trends
@@ -40,7 +41,7 @@ def test_refresh_rollups_upserts_stored_rows(spark, sf01):
 def test_uncommitted_run_is_invisible(spark, odd):
     s = _store(spark, odd)
     t = Tables(spark, odd)
-    s._write(5, "job_posts", t.job_posts.limit(3))
+    s._write("job_posts", t.job_posts.limit(3))
     assert s.read("job_posts").count() == t.job_posts.count()
 
 
@@ -74,3 +75,42 @@ def test_compact_store_merges_natural_keys(spark, sf01):
     skills = s.read("job_skills")
     assert skills.groupBy("job_id", "skill").count().where("count > 1").count() == 0
     assert skills.where(F.col("job_id").isin(list(moved))).count() == 0
+
+
+def _turn(spark, i):
+    return spark.createDataFrame([(i, "s", "user", "made-up message", None)], store._schema("chat_log"))
+
+
+def test_store_objects_that_share_a_root_keep_each_others_rows(spark, odd):
+    a = _store(spark, odd)
+    b = store.PostingStore(spark, a.root)
+    before = b.read("chat_log").count()
+    a.commit({"chat_log": (_turn(spark, -1), "append")})
+    b.read("chat_log")
+    b.commit({"chat_log": (_turn(spark, -2), "append")})
+    assert a.read("chat_log").count() == before + 2
+    b.commit({"chat_log": (_turn(spark, -3), "append")})
+    with pytest.raises(store.StoreChanged):  # computed from rows that are no longer all
+        a.commit({"chat_log": (_turn(spark, -4), "replace")})
+    assert a.read("chat_log").count() == before + 3
+
+
+def test_generated_batches_never_share_numbers(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    first = store.scrape_run(s, t, n=20, seed=3).first()
+    second = store.scrape_run(s, t, n=20, seed=1003).first()
+    assert first.jobs_inserted > 0 and second.jobs_inserted > 0
+    assert s.read("ingest_log").count() == 40
+
+
+def test_failed_daily_refresh_leaves_the_store_as_before(spark, odd, monkeypatch):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    before = s.state()
+
+    def fail(*args, **more):
+        raise ValueError("made to fail for the test")
+
+    monkeypatch.setattr(store, "rollup_changes", fail)
+    with pytest.raises(ValueError):
+        store.daily_refresh(s, t, n=20, seed=3)
+    assert s.state() == before
