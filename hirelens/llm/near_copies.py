@@ -231,12 +231,16 @@ def _compare_groups(percent: int):
     return run
 
 
+def _dealt(near: DataFrame) -> DataFrame:
+    """Deal each component's sets to blocks that fit in memory; ``blocks`` says how many it has."""
+    weight = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = near.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))
+    return near.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Compare all sets of a component, in pairs of blocks that fit in memory."""
-    weight = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.octet_length("shingles")) / 8 / BLOCK_SHINGLES)
-    blocks = sets.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))
-    dealt = sets.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    """Compare all sets of a component, one pair of blocks at a time."""
+    paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
         "name", "block", "copies", "shingles",
     )
@@ -262,19 +266,20 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = (
         signed.where("n_shingles > 0")
         .groupBy("name")
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
     )
 
     # Sets that share a signature may be linked; each is tied to the signature's smallest set.
-    marked = signed.select("name", F.explode("marks").alias("mark"))
-    limits = marked.groupBy("mark").agg(F.min("name").alias("v"), F.max("name").alias("last"))
-    shared = pin(limits.where("v < last").select("mark", "v"))
-    ties = signed.select("name", "marks").mapInArrow(_marks_in(key_filter(shared.select("mark"))), "mark long, name long")
+    # Counting comes first, as few signatures occur twice and only these need their sets beside them.
+    repeated = signed.select(F.explode("marks").alias("mark")).groupBy("mark").count().where("count > 1").select("mark")
+    held = signed.select("name", "marks").mapInArrow(_marks_in(key_filter(repeated)), "mark long, name long")
+    ties = pin(held.distinct())
+    shared = ties.groupBy("mark").agg(F.min("name").alias("v"), F.max("name").alias("last")).where("v < last")
     near = connected_components(ties.join(shared, "mark").select(F.col("name").alias("u"), "v"))
 
-    near = pin(near.withColumnRenamed("node", "name").join(sets, "name"))
+    near = pin(_dealt(near.withColumnRenamed("node", "name").join(sets, "name")))
     found = rows.mapInArrow(_sets_of(width, key_filter(near.select("doc_id"))), "name long, shingles binary")
-    links = _links(pin(found.join(near, "name").dropDuplicates(["name"])), percent)
+    links = _links(found.join(near, "name").dropDuplicates(["name"]), percent)
 
     merged = connected_components(links.select(F.col("name").alias("u"), F.col("first").alias("v")))
     merged = merged.withColumnRenamed("node", "name").join(sets.select("name", "doc_id"), "name")
