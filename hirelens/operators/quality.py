@@ -131,7 +131,7 @@ def skill_extraction_gaps(posts: DataFrame, skills: DataFrame, catalog: DataFram
 
 
 def _one_decimal(c):
-    return F.bround(c.cast("decimal(30,6)"), 1)
+    return F.bround(c.try_cast("decimal(30,6)"), 1)
 
 
 def salary_text_mismatch(posts: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def salary_backfill(posts: DataFrame) -> DataFrame:
     lo, hi = parse_salary("salary_text")
 
     def money(c):
-        return F.bround(c.cast("decimal(30,6)"), 2).try_cast("decimal(10,2)")
+        return F.bround(c.try_cast("decimal(30,6)"), 2).try_cast("decimal(10,2)")
 
     parsed = posts.where(F.col("salary_min").isNull()).select("job_id", lo.alias("_lo"), hi.alias("_hi"))
     return parsed.where(F.col("_lo").isNotNull()).select(

@@ -147,16 +147,3 @@ __all__ = [
     "run_load_postings",
     "shared_work_dir",
 ]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-row work over the cluster's cores.
-
-    A store read as many files already has enough partitions and is left
-    as it is; only a read that yields fewer partitions than the default
-    parallelism (a few large files) is redistributed round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
