@@ -157,11 +157,11 @@ def _sets_of(width: int, wanted: Broadcast):
     return run
 
 
-def link_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int, width: int = 4096) -> np.ndarray:
+def link_sets(sets: list[np.ndarray], percent: int, width: int = 4096) -> np.ndarray:
     """Which pairs reach the threshold, as a matrix.
 
     The common n-grams are counted by fragments of ``width`` n-grams, each a small
-    matrix product, and the counts are summed per pair.  With two blocks, only pairs across them count.
+    matrix product, and the counts are summed per pair.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -183,8 +183,6 @@ def link_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int, width: i
     common = common.astype(np.int64)
     linked = common * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(linked, False)
-    if blocks.min() != blocks.max():
-        linked &= blocks[:, None] != blocks[None, :]
     return linked
 
 
@@ -208,8 +206,13 @@ def _compare_groups(percent: int):
 
         def finish() -> None:
             if len(rows) > 1:
-                names, blocks, copies, sets = zip(*rows)
-                linked = link_sets(list(sets), np.array(blocks), percent)
+                names, blocks, copies, larger, sets = zip(*rows)
+                linked = link_sets(list(sets), percent)
+                # Each pair counts in one group only: that of its blocks and of its smaller size class.
+                blocks, larger = np.array(blocks), np.array(larger)
+                linked &= ~(larger[:, None] & larger[None, :])
+                if key[-2] != key[-1]:
+                    linked &= blocks[:, None] != blocks[None, :]
                 out.extend(zip(names, (names[i] for i in _smallest_linked(linked)), (linked @ np.array(copies)).tolist()))
 
         def packed() -> pa.RecordBatch:
@@ -218,11 +221,11 @@ def _compare_groups(percent: int):
             return pa.RecordBatch.from_arrays(columns, names=["name", "first", "links"])
 
         for batch in batches:
-            for *group, name, block, copies, shingles in zip(*(x.to_pylist() for x in batch.columns)):
+            for *group, name, block, copies, larger, shingles in zip(*(x.to_pylist() for x in batch.columns)):
                 if group != key:
                     finish()
                     key, rows = group, []
-                rows.append((name, block, copies, np.frombuffer(shingles, U)))
+                rows.append((name, block, copies, larger, np.frombuffer(shingles, U)))
             if len(out) > 10_000:
                 yield packed()
         finish()
@@ -231,20 +234,31 @@ def _compare_groups(percent: int):
     return run
 
 
-def _dealt(near: DataFrame) -> DataFrame:
-    """Deal each component's sets to blocks that fit in memory; ``blocks`` says how many it has."""
+def _dealt(near: DataFrame, percent: int) -> DataFrame:
+    """Deal each component's sets to groups of like size, and these to blocks that fit in memory.
+
+    Linked sets are of one size class or of neighbouring ones, so a set joins the group of its own class and, as a
+    ``larger`` member, that of the class below.
+    """
+    step = 1.001 * max(math.log(100 / percent), 0.01)  # a little wide, so that rounding can't part a pair
+    own = F.floor(F.log("n_shingles") / step).cast("int")
+    classed = near.withColumn("own", own).withColumn("size_class", F.explode(F.array(F.col("own"), F.col("own") - 1)))
     weight = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    blocks = near.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))
-    return near.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+    blocks = classed.groupBy("component", "size_class").agg(F.ceil(weight).cast("int").alias("blocks"))
+    return (
+        classed.withColumn("larger", F.col("size_class") < F.col("own")).drop("own")
+        .join(blocks, ["component", "size_class"])
+        .withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+    )
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Compare all sets of a component, one pair of blocks at a time."""
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-        "name", "block", "copies", "shingles",
+        "component", "size_class", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
+        "name", "block", "copies", "larger", "shingles",
     )
-    grouped = paired.repartition("component", "a", "b").sortWithinPartitions("component", "a", "b", "name")
+    grouped = paired.repartition("component", "size_class", "a", "b").sortWithinPartitions("component", "size_class", "a", "b", "name")
     return pin(grouped.mapInArrow(_compare_groups(percent), "name long, first long, links long"))
 
 
@@ -277,9 +291,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shared = ties.groupBy("mark").agg(F.min("name").alias("v"), F.max("name").alias("last")).where("v < last")
     near = connected_components(ties.join(shared, "mark").select(F.col("name").alias("u"), "v"))
 
-    near = pin(_dealt(near.withColumnRenamed("node", "name").join(sets, "name")))
+    near = pin(_dealt(near.withColumnRenamed("node", "name").join(sets, "name"), percent))
     found = rows.mapInArrow(_sets_of(width, key_filter(near.select("doc_id"))), "name long, shingles binary")
-    links = _links(found.join(near, "name").dropDuplicates(["name"]), percent)
+    links = _links(found.join(near, "name").dropDuplicates(["name", "size_class"]), percent)
 
     merged = connected_components(links.select(F.col("name").alias("u"), F.col("first").alias("v")))
     merged = merged.withColumnRenamed("node", "name").join(sets.select("name", "doc_id"), "name")
