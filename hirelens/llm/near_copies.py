@@ -4,9 +4,11 @@ A document is the set of its word n-grams, each a 64-bit hash.  The order of
 all hashes is cut into fragments, the same for all documents of about one
 size.  Two sets whose Jaccard similarity reaches the threshold differ in at
 most ``(1 - threshold) / threshold`` of the smaller set's members, and there are
-more fragments than that, so at least one fragment is equal in both.  Only
-documents that share an equal fragment are compared: their common n-grams are
-counted fragment by fragment and summed per pair.
+more fragments than that, so some fragments are equal in both.  Only documents
+that such fragments tie together are compared: their common n-grams are counted
+fragment by fragment and summed per pair.  As linked documents have several equal
+fragments, each may leave out its most frequent ones; so a passage that many
+documents quote doesn't tie these together.
 
 Equal sets are reduced to one before anything is compared, so thousands of
 copies cost as much as one document.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.graph import connected_components
@@ -29,6 +31,7 @@ from hirelens.llm.textbytes import U, mix, text_bytes, text_slices, word_hashes
 from hirelens.sources.tables import pin
 
 _GROWTH = 1.5
+_SIGNED = "doc_id long, n_shingles long, name long, marks array<long>, lengths array<int>, spares array<int>"
 #: A comparison holds two blocks, each of about so many sets and n-grams.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -74,9 +77,10 @@ def _spare(percent: int) -> float:
     return next(x / 20 for x in range(2, 40) if x / (20 + x) > 1.3 * math.exp(-each / (1 + x / 20)))
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set; any two sets that reach the threshold share at least one.
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """The signatures of a set for each way it is cut, and how many of these it can spare.
 
+    Any two sets that reach the threshold have a cut in which they share more signatures than either can spare.
     A fragment's signature stands for all its members; empty fragments have none.
     Should so many be empty that linked sets might agree in these alone, the set is
     cut again in another order, as then its partner is, until enough have members.
@@ -95,12 +99,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             part = ((order >> U(32)) * U(parts)) >> U(32)
             starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
             name = U((at * 1_000_003 + turn) * 0x9E3779B97F4A7C15 % (1 << 64))
-            found.append(mix(np.add.reduceat(mix(order), starts) + mix(part[starts] + name)))
-            if len(starts) > min(most, _differ(n, percent)):
+            marks = mix(np.add.reduceat(mix(order), starts) + mix(part[starts] + name))
+            sure = len(starts) - min(most, _differ(n, percent))
+            found.append((marks, max(0, sure - 1)))
+            if sure > 0:
                 break
             turn += 1
             order = np.sort(mix(shingles + U(turn)))
-    return np.concatenate(found)
+    return found
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -108,39 +114,64 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(shingles + U(1)).sum().view(np.int64)) if len(shingles) else 0
 
 
+def _lists(rows: list, kind: pa.DataType) -> pa.ListArray:
+    ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *rows]).astype(np.int64), kind))
+
+
 def _signed(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                sizes, names, marks = [], [], []
-                for s in shingle_sets(part.column("text"), width):
-                    sizes.append(len(s))
-                    names.append(_name(s))
-                    marks.append(signatures(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64))
-                ends = pa.array(np.cumsum([0, *map(len, marks)]), pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(marks)))
+                sets = list(shingle_sets(part.column("text"), width))
+                cuts = [signatures(s, percent) if len(s) else [] for s in sets]
+                marks = [np.concatenate([np.empty(0, np.int64), *(m.view(np.int64) for m, _ in c)]) for c in cuts]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists],
-                    names=["doc_id", "n_shingles", "name", "marks"],
+                    [
+                        part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.int64()),
+                        _lists(marks, pa.int64()), _lists([[len(m) for m, _ in c] for c in cuts], pa.int32()),
+                        _lists([[spare for _, spare in c] for c in cuts], pa.int32()),
+                    ],
+                    names=["doc_id", "n_shingles", "name", "marks", "lengths", "spares"],
                 )
 
     return run
 
 
 def _marks_in(wanted: Broadcast):
-    """The (mark, name) rows whose mark may be in the filter."""
+    """The (mark, name, cut, spare) rows whose mark may be in the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("marks")
-            marks, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-            hit = may_hold(wanted.value, marks)
-            names = np.repeat(batch.column("name").to_numpy(), sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(marks[hit]), pa.array(names[hit])], names=["mark", "name"])
+            name, marks, lengths, spares = (batch.column(c) for c in ("name", "marks", "lengths", "spares"))
+            cuts = np.diff(lengths.offsets.to_numpy())
+            cut = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            each = lengths.flatten().to_numpy()
+            hit = may_hold(wanted.value, values := marks.flatten().to_numpy())
+            names = np.repeat(name.to_numpy(), np.diff(marks.offsets.to_numpy()))
+            columns = values, names, np.repeat(cut, each), np.repeat(spares.flatten().to_numpy(), each)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[hit], t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                names=["mark", "name", "cut", "spare"],
+            )
 
     return run
 
 
+def _tied(held: DataFrame) -> DataFrame:
+    """Edges (u, v) between sets that share a signature, without the most frequent ones that each set can spare.
+
+    All sets leave out signatures in the same order, so of those that two linked sets share the rarest stays in both.
+    """
+    ties = pin(held.distinct())
+    holders = ties.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    common_first = Window.partitionBy("name", "cut").orderBy(F.desc("holders"), F.desc("mark"))
+    ranked = ties.join(holders, "mark").withColumn("rank", F.row_number().over(common_first))
+    kept = pin(ranked.where("rank > spare").select("mark", "name"))
+    shared = kept.groupBy("mark").agg(F.min("name").alias("v"), F.max("name").alias("last")).where("v < last")
+    return kept.join(shared, "mark").select(F.col("name").alias("u"), "v")
+
+
 def _sets_of(width: int, wanted: Broadcast):
     """The shingle sets of the documents whose id may be in the filter."""
 
@@ -276,7 +307,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     if not 70 <= percent <= 100:
         raise ValueError("percent must be 70 to 100")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    signed = pin(rows.mapInArrow(_signed(width, percent), "doc_id long, n_shingles long, name long, marks array<long>"))
+    signed = pin(rows.mapInArrow(_signed(width, percent), _SIGNED))
     sets = (
         signed.where("n_shingles > 0")
         .groupBy("name")
@@ -286,10 +317,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # Sets that share a signature may be linked; each is tied to the signature's smallest set.
     # Counting comes first, as few signatures occur twice and only these need their sets beside them.
     repeated = signed.select(F.explode("marks").alias("mark")).groupBy("mark").count().where("count > 1").select("mark")
-    held = signed.select("name", "marks").mapInArrow(_marks_in(key_filter(repeated)), "mark long, name long")
-    ties = pin(held.distinct())
-    shared = ties.groupBy("mark").agg(F.min("name").alias("v"), F.max("name").alias("last")).where("v < last")
-    near = connected_components(ties.join(shared, "mark").select(F.col("name").alias("u"), "v"))
+    held = signed.select("name", "marks", "lengths", "spares").mapInArrow(
+        _marks_in(key_filter(repeated)), "mark long, name long, cut int, spare int"
+    )
+    near = connected_components(_tied(held))
 
     near = pin(_dealt(near.withColumnRenamed("node", "name").join(sets, "name"), percent))
     found = rows.mapInArrow(_sets_of(width, key_filter(near.select("doc_id"))), "name long, shingles binary")

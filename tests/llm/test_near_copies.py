@@ -56,7 +56,7 @@ def test_equals_brute_force(spark, monkeypatch):
     assert found(spark, rows, width=2, percent=70) == brute(rows, 2, 70)
 
 
-def test_linked_sets_always_share_a_signature():
+def test_linked_sets_share_more_signatures_than_they_can_spare():
     rng = np.random.default_rng(5)
     for _ in range(4000):
         n = int(rng.integers(1, 70))
@@ -66,7 +66,21 @@ def test_linked_sets_always_share_a_signature():
         a, b = np.unique(a), np.unique(b)
         both = len(np.intersect1d(a, b))
         if both and 10 * both >= 9 * (len(a) + len(b) - both):
-            assert set(signatures(a, 90).tolist()) & set(signatures(b, 90).tolist())
+            pairs = [(set(x.tolist()) & set(y.tolist()), i, j) for x, i in signatures(a, 90) for y, j in signatures(b, 90)]
+            assert any(len(shared) > max(i, j) for shared, i, j in pairs)
+
+
+def test_a_passage_that_all_quote_links_only_near_copies(spark):
+    rng = random.Random(8)
+    words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    passage, rows = words(60), []
+    for family in range(40):
+        base = words(300)
+        for copy in range(1 + family % 3):
+            own = base[:]
+            own[rng.randrange(300)] = "new"
+            rows.append((len(rows), " ".join(own[:150] + passage + own[150:])))
+    assert found(spark, rows, width=5, percent=80) == brute(rows, 5, 80)
 
 
 def test_empty_table_and_missing_ids(spark):
