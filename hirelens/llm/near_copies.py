@@ -142,16 +142,17 @@ def _marks_in(wanted: Broadcast):
     """The (mark, name, cut, spare) rows whose mark may be in the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            name, marks, lengths, spares = (batch.column(c) for c in ("name", "marks", "lengths", "spares"))
-            cuts = np.diff(lengths.offsets.to_numpy())
-            cut = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-            each = lengths.flatten().to_numpy()
-            hit = may_hold(wanted.value, values := marks.flatten().to_numpy())
-            names = np.repeat(name.to_numpy(), np.diff(marks.offsets.to_numpy()))
-            columns = values, names, np.repeat(cut, each), np.repeat(spares.flatten().to_numpy(), each)
+        for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
+            name, marks, lengths, spares = (part.column(c) for c in ("name", "marks", "lengths", "spares"))
+            values = marks.flatten().to_numpy()
+            at = np.flatnonzero(may_hold(wanted.value, values))
+            # The cut that a mark is of, counted over all rows, then the row of that cut.
+            cut = np.searchsorted(np.cumsum(lengths.flatten().to_numpy()), at, side="right")
+            first = lengths.offsets.to_numpy() - lengths.offsets[0].as_py()
+            row = np.searchsorted(first, cut, side="right") - 1
+            columns = values[at], name.to_numpy()[row], cut - first[row], spares.flatten().to_numpy()[cut]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c[hit], t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
                 names=["mark", "name", "cut", "spare"],
             )
 
@@ -252,7 +253,8 @@ def _compare_groups(percent: int):
             return pa.RecordBatch.from_arrays(columns, names=["name", "first", "links"])
 
         for batch in batches:
-            for *group, name, block, copies, larger, shingles in zip(*(x.to_pylist() for x in batch.columns)):
+            for row in zip(*batch.columns):  # one row at a time, as sets are large
+                *group, name, block, copies, larger, shingles = (x.as_py() for x in row)
                 if group != key:
                     finish()
                     key, rows = group, []

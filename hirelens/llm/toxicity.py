@@ -121,6 +121,8 @@ class FuzzyLexicon:
         for char in word:
             key = (state, char)
             if key not in self.steps:
+                if len(self.steps) >= _REMEMBERED:
+                    self.steps.clear()
                 self.steps[key] = self._step(state, char)
             done, state = self.steps[key]
             if done > best:
@@ -145,6 +147,12 @@ class FuzzyLexicon:
         return total[2], total[1]
 
 
+@lru_cache(1)
+def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
+    """The lexicon of these terms; a worker process keeps the last one, with what it remembers, for its next tasks."""
+    return FuzzyLexicon(terms)
+
+
 def _grade(exact: float, misspelled: float) -> int:
     """A small number for how strongly a text matches; texts of one grade share a score."""
     step = lambda x: 0 if x == 0 else 1 if x < 1 else 2 if x < 2 else 3
@@ -161,7 +169,7 @@ class ToxicityModel:
         self.share = {g: (graded.get(g, (0, 0))[1] + base) / (graded.get(g, (0, 0))[0] + 1) for g in range(16)}
 
     def scorer(self):
-        lexicon = FuzzyLexicon(self.terms)
+        lexicon = _lexicon(tuple(self.terms))
 
         def score(text: str | None) -> float:
             exact, misspelled = lexicon.strength(text or "")
@@ -185,7 +193,7 @@ def fit(docs: DataFrame, labels: DataFrame, only: Column | None = None) -> Toxic
     terms = learn_terms(sample)
 
     def grades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(terms)
+        lexicon = _lexicon(tuple(terms))
         for batch in batches:
             found = [_grade(*lexicon.strength(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column("toxic")], names=["grade", "toxic"])
