@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.exact import mid_decimal
-from hirelens.functions.roles import classify_columns, profile_entries
 from hirelens.functions.text import strip_ws
 from hirelens.operators.filters import experience_level
 from hirelens.sources.tables import Tables
@@ -25,31 +24,30 @@ def _median(c: str):
     return F.percentile_approx(c, 0.5, QUANTILE_ACCURACY)
 
 
-def salary_estimate(posts: DataFrame, role_profiles: DataFrame, holdout_mod: int = 10) -> DataFrame:
+def salary_estimate(posts: DataFrame, holdout_mod: int = 10) -> DataFrame:
     """Predicted salary midpoint for every posting, disclosed or not.
 
     The estimate is the median training midpoint of the most specific group
     with at least ``MIN_GROUP`` training postings: (title, experience level,
-    city), (title, experience level), (role profile, experience level),
-    (experience level), else all training postings.  Titles are compared
-    lower-cased and trimmed.
+    city), (title, experience level), (title), (experience level), else all
+    training postings.  Titles are compared lower-cased and trimmed.
     """
-    profile, _, _ = classify_columns("title", profile_entries(role_profiles))
     feats = posts.select(
         "job_id",
         F.lower(strip_ws("title")).alias("t"),
         experience_level().alias("lvl"),
         F.coalesce(F.col("city"), F.lit("")).alias("c"),
-        profile.alias("prof"),
         mid_decimal().cast("double").alias("mid"),
         ((F.col("job_id") % holdout_mod) == 0).alias("is_holdout"),
     )
     train = feats.where(F.col("mid").isNotNull() & ~F.col("is_holdout"))
-    levels = [["t", "lvl", "c"], ["t", "lvl"], ["prof", "lvl"], ["lvl"]]
+    levels = [["t", "lvl", "c"], ["t", "lvl"], ["t"], ["lvl"]]
     out = feats
     for i, keys in enumerate(levels):
         med = train.groupBy(*keys).agg(_median("mid").alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
-        out = out.join(med.where(F.col(f"_n{i}") >= MIN_GROUP).drop(f"_n{i}"), keys, "left")
+        med = med.where(F.col(f"_n{i}") >= MIN_GROUP).drop(f"_n{i}")
+        # There are only a few experience levels, so a join on them alone must not shuffle all postings.
+        out = out.join(F.broadcast(med) if keys == ["lvl"] else med, keys, "left")
     overall = train.select(_median("mid")).scalar()
     pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], overall, F.lit(0.0))
     return out.select("job_id", pred.cast("double").alias("predicted_mid"), "is_holdout")
@@ -94,8 +92,7 @@ def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 <<
 
 
 def run_salary_estimate(spark, root):
-    t = Tables(spark, root)
-    return salary_estimate(t.job_posts, t.role_profiles)
+    return salary_estimate(Tables(spark, root).job_posts)
 
 
 def run_role_classifier(spark, root):

@@ -11,7 +11,7 @@ from hirelens.sources.tables import Tables
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_salary_estimate_beats_title_median(spark, request, folder):
     t = Tables(spark, request.getfixturevalue(folder))
-    pred = models.salary_estimate(t.job_posts, t.role_profiles)
+    pred = models.salary_estimate(t.job_posts)
     labels = t.job_posts.where(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()).select(
         "job_id", "title", mid_decimal().cast("double").alias("mid"))
     hold = labels.where(F.col("job_id") % 10 == 0)
