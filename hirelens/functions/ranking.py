@@ -70,6 +70,6 @@ def rank_all(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFram
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     ranked = pinned.withColumn("_part", part).join(offsets, "_part").withColumn(
         rank,
-        (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_part"), 33)) + 1).cast("int"),
+        (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_part"), 33)) + 1).cast("long"),
     )
     return ranked.drop("_part", "_mono", "_offset")

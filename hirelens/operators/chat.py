@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.calendar import STORE_AS_OF
 from hirelens.functions.exact import HALF_UP, mean_mid
-from hirelens.functions.ranking import top_k
+from hirelens.functions.ranking import rank_all, top_k
 from hirelens.operators import market
 from hirelens.sources.tables import Tables
 
@@ -49,29 +49,20 @@ def recent_history(chat_log: DataFrame, limit: int = HISTORY_TURNS) -> DataFrame
     )
 
 
-def next_role(chat_log: DataFrame, chunks: int | None = None) -> DataFrame:
-    """Each message with the role of the next message of its session (NULL for the last).
+def next_role(chat_log: DataFrame) -> DataFrame:
+    """Each message's session, role and time with the role of the next message of its session (NULL for the last).
 
-    A long session is not sorted in one task: the log is range-partitioned
-    on (session_id, created_at, id), so a large session is cut into ordered
-    chunks held by consecutive partitions.  Each chunk finds next roles on
-    its own; the last message of a chunk takes the role of the first message
-    of the same session in the following partition.
+    All messages are numbered once, and each finds the next number; so a long
+    session is never sorted in one task.
     """
-    spark = chat_log.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["session_id", "created_at", "id"]
-    ranged = chat_log.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
-    w = Window.partitionBy("session_id", "_chunk").orderBy("created_at", "id")
-    local = ranged.withColumn("_next", F.lead("role").over(w))
-    heads = (
-        local.groupBy("session_id", "_chunk")
-        .agg(F.min_by("role", F.struct("created_at", "id")).alias("_head"))
-        .select("session_id", (F.col("_chunk") - 1).alias("_chunk"), "_head")
+    order = [F.col("session_id"), *_log_order()]
+    ranked = rank_all(chat_log.select("session_id", "role", "created_at", "id"), order, "_n")
+    following = ranked.select(
+        (F.col("_n") - 1).alias("_n"), F.col("session_id").alias("_session"), F.col("role").alias("_role")
     )
-    return local.join(heads, ["session_id", "_chunk"], "left").select(
-        *chat_log.columns,
-        F.when(F.col("_next").isNull(), F.col("_head")).otherwise(F.col("_next")).alias("_next"),
+    return ranked.join(following, "_n", "left").select(
+        "id", "session_id", "role", "created_at",
+        F.when(F.col("session_id").eqNullSafe(F.col("_session")), F.col("_role")).alias("_next"),
     )
 
 
@@ -99,25 +90,32 @@ def pending_turns(chat_asks: DataFrame) -> DataFrame:
     )
 
 
-def append_chat_turns(chat_asks: DataFrame, chat_log: DataFrame) -> DataFrame:
+def append_chat_turns(chat_asks: DataFrame, chat_log: DataFrame, replies: DataFrame | None = None) -> DataFrame:
     """New log rows for pending requests: ids above every logged id, increasing in request order.
 
-    The requests are sorted by (asked_at, request_id) with a range-partitioned
+    ``replies`` (request_id, message, replied_at) holds the assistant's answers;
+    each is logged right after its request.  Requests without one stay unanswered.
+
+    The turns are sorted by (asked_at, request_id) with a range-partitioned
     sort; ``monotonically_increasing_id`` then grows along that order across
     and within partitions, so no single task numbers all requests.  The ids
     are offset past the largest logged id (a scalar subquery).
     """
     base = chat_log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    turns = pending_turns(chat_asks)
-    ordered = turns.orderBy(F.col("asked_at").asc(), F.col("request_id").asc())
+    asked = pending_turns(chat_asks)
+    turns = asked.withColumns({"role": F.lit("user"), "said_at": F.col("asked_at")})
+    if replies is not None:
+        answers = replies.select("request_id", "message", F.lit("assistant").alias("role"), F.col("replied_at").alias("said_at"))
+        turns = turns.unionByName(asked.drop("message").join(answers, "request_id"))
+    ordered = turns.orderBy(F.col("asked_at").asc(), F.col("request_id").asc(), F.col("role").desc())
     numbered = ordered.withColumn("_n", F.monotonically_increasing_id() + 1)
     return numbered.select(
         "request_id",
         (base + F.col("_n")).cast("long").alias("id"),
         "session_id",
-        F.lit("user").alias("role"),
+        "role",
         "message",
-        F.date_trunc("second", "asked_at").alias("created_at"),
+        F.date_trunc("second", "said_at").alias("created_at"),
     )
 
 
@@ -200,34 +198,24 @@ def render_context(context: DataFrame) -> DataFrame:
     )
 
 
-def preceding_turns(stream: DataFrame, turns: int, chunks: int | None = None) -> DataFrame:
+def preceding_turns(stream: DataFrame, turns: int, wanted: Column | None = None) -> DataFrame:
     """Each turn with ``history``: the ``turns`` turns before it in its session, oldest first.
 
-    ``stream`` is ordered within a session by (_k, _t, _i).  A busy session
-    is not gathered in one task: the turns are range-partitioned on
-    (session, order) into chunks of at least ``turns`` rows each; every
-    chunk also receives the last ``turns`` rows of the chunk before it, so
-    the sliding window at a chunk's start sees the turns it needs.
+    ``stream`` is ordered within a session by (_k, _t, _i); ``wanted`` says which
+    turns are returned.  All turns are numbered once, and each looks up the numbers
+    before its own; so a busy session is not gathered in one task.
     """
-    spark = stream.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = max(1, min(n, stream.count() // max(1, 4 * turns)))
-    order = ["session_id", "_k", "_t", "_i"]
-    ranged = stream.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
-    newest = Window.partitionBy("session_id", "_chunk").orderBy(
-        F.col("_k").desc(), F.col("_t").desc(), F.col("_i").desc()
-    )
-    carried = (
-        ranged.withColumn("_r", F.row_number().over(newest))
-        .where(F.col("_r") <= turns)
-        .drop("_r")
-        .withColumn("_chunk", F.col("_chunk") + 1)
-        .withColumn("_carry", F.lit(True))
+    ranked = rank_all(stream, [F.col("session_id"), F.col("_k"), F.col("_t"), F.col("_i")], "_n")
+    chosen = ranked if wanted is None else ranked.where(wanted)
+    numbers = chosen.select("_n", "session_id", F.explode(F.sequence(F.col("_n") - turns, F.col("_n") - 1)).alias("_at"))
+    earlier = ranked.select(
+        F.col("_n").alias("_at"), F.col("session_id").alias("_session"), F.struct("_n", "role", "content").alias("_turn")
     )
-    combined = ranged.withColumn("_carry", F.lit(False)).unionByName(carried)
-    w = Window.partitionBy("session_id", "_chunk").orderBy("_k", "_t", "_i").rowsBetween(-turns, -1)
-    with_history = combined.withColumn("history", F.collect_list(F.struct(F.col("role"), F.col("content"))).over(w))
-    return with_history.where(~F.col("_carry")).drop("_carry", "_chunk")
+    found = numbers.join(earlier, "_at").where(F.col("session_id").eqNullSafe(F.col("_session")))
+    gathered = found.groupBy("_n").agg(F.array_sort(F.collect_list("_turn")).alias("_turns"))
+    history = F.transform("_turns", lambda x: F.struct(x["role"].alias("role"), x["content"].alias("content")))
+    none = F.array().cast("array<struct<role:string,content:string>>")
+    return chosen.join(gathered, "_n", "left").withColumn("history", F.coalesce(history, none)).drop("_n", "_turns")
 
 
 def assemble_messages(
@@ -237,8 +225,8 @@ def assemble_messages(
 
     Only the last ``turns`` logged messages of each session can matter, so
     the log is cut per session first; pending turns follow all logged ones
-    in (asked_at, request_id) order, and a sliding window of ``turns`` rows
-    gathers each request's history.
+    in (asked_at, request_id) order, and each request looks up the ``turns``
+    turns before it.
     """
     asks = pending_turns(chat_asks)
     logged = recent_history(chat_log, turns).select(
@@ -259,7 +247,7 @@ def assemble_messages(
         F.lit("user").alias("role"),
         F.col("message").alias("content"),
     )
-    hist = preceding_turns(logged.unionByName(asked), turns).where(F.col("_k") == 1)
+    hist = preceding_turns(logged.unionByName(asked), turns, F.col("_k") == 1)
     ctx = render_context(chat_context(posts, skills))
     return (
         hist.join(asks.select("request_id", F.col("message").alias("user_message")), "request_id")
@@ -328,11 +316,6 @@ def run_session_activity(spark, root):
     return session_activity(Tables(spark, root).chat_log)
 
 
-def run_append_chat_turns(spark, root):
-    t = Tables(spark, root)
-    return append_chat_turns(t.chat_asks, t.chat_log)
-
-
 def run_chat_context(spark, root):
     t = Tables(spark, root)
     return chat_context(t.job_posts, t.job_skills)

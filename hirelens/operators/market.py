@@ -268,7 +268,7 @@ def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFra
         "raw_names",
     )
     ranked = rank_all(out, [F.col("jobs").desc(), F.col("city_norm").asc()])
-    return ranked.select("rank", "city_norm", "jobs", "avg_salary", "pct", "raw_names")
+    return ranked.select(F.col("rank").cast("int"), "city_norm", "jobs", "avg_salary", "pct", "raw_names")
 
 
 def role_category_demand(

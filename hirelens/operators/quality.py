@@ -185,11 +185,6 @@ def run_unknown_skills(spark, root):
     return unknown_skills(t.job_skills, t.skill_catalog)
 
 
-def run_category_backfill(spark, root):
-    t = Tables(spark, root)
-    return category_backfill(t.job_skills, t.skill_catalog)
-
-
 def run_skill_extraction_gaps(spark, root):
     t = Tables(spark, root)
     return skill_extraction_gaps(t.job_posts, t.job_skills, t.skill_catalog)
@@ -199,15 +194,6 @@ def run_salary_text_mismatch(spark, root):
     return salary_text_mismatch(Tables(spark, root).job_posts)
 
 
-def run_backfill_salary_from_text(spark, root):
-    return salary_backfill(Tables(spark, root).job_posts)
-
-
-def run_backfill_skills_from_text(spark, root):
-    t = Tables(spark, root)
-    return skills_backfill(t.job_posts, t.job_skills, t.skill_catalog)
-
-
 ORPHAN_SKILL_ROWS_SQL = """
 SELECT job_id, skill, category FROM job_skills s
 WHERE NOT EXISTS (SELECT 1 FROM job_posts p WHERE p.job_id = s.job_id)

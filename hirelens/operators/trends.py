@@ -251,11 +251,6 @@ def run_weekly_city_stats(spark, root):
     return weekly_city_stats(Tables(spark, root).job_posts)
 
 
-def run_upsert_skill_trends(spark, root):
-    t = Tables(spark, root)
-    return upsert_skill_trends(t.skill_trends, t.job_posts, t.job_skills)
-
-
 # ---------------------------------------------------------- reference SQL
 
 _WEEK = "strftime(posted_date, '%Y-W%W')"

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.calendar import STORE_AS_OF, as_date, week_label
 from hirelens.functions.skills import category_lookup
-from hirelens.operators import quality, trends
+from hirelens.operators import chat, quality, trends
 from hirelens.plans import generate, ingest
 from hirelens.sources.schemas import SCHEMAS
 from hirelens.sources.tables import Tables, new_work_path, pin
@@ -188,6 +188,21 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return pin(df)
 
 
+def new_rejects(store: PostingStore, checked: DataFrame) -> DataFrame:
+    """Quarantine rows for the invalid ones of ``checked`` that aren't in quarantine yet."""
+    low, high = checked.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    held = store.read("quarantine").select("ingest_seq").where(F.col("ingest_seq").between(F.lit(low), F.lit(high)))
+    return checked.where(~F.col("valid")).select("ingest_seq", "batch_id", "reason", "title", "posted_date").join(
+        held, "ingest_seq", "left_anti"
+    )
+
+
+def validate_postings(store: PostingStore, raw: DataFrame) -> DataFrame:
+    """Check raw postings and put the invalid ones in quarantine, each once; returns the verdict on every row."""
+    store.commit({"quarantine": (new_rejects(store, ingest.validated(raw)), "append")})
+    return ingest.validate_raw_postings(raw)
+
+
 def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
     """Outcomes of ingesting ``raw`` and the table changes that publish them.
 
@@ -200,9 +215,7 @@ def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
     fresh = _checkpointed(raw.join(seen, "ingest_seq", "left_anti"))
     out = _checkpointed(ingest.ingest_outcomes(fresh, store.read("job_posts")))
     log = out.join(fresh.select("ingest_seq", "batch_id"), "ingest_seq")
-    quarantine = (
-        ingest.validated(fresh).where(~F.col("valid")).select("ingest_seq", "batch_id", "reason", "title", "posted_date")
-    )
+    quarantine = new_rejects(store, ingest.validated(fresh))
     posts = ingest.new_postings(fresh, out)
     mentions = ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category")
     changes = {
@@ -441,10 +454,9 @@ def upsert_skill_trends(store: PostingStore) -> DataFrame:
     return store.read("skill_trends")
 
 
-def append_chat_turns(store: PostingStore, chat_asks: DataFrame) -> DataFrame:
-    from hirelens.operators.chat import append_chat_turns as turns
-
-    new = _checkpointed(turns(chat_asks, store.read("chat_log")))
+def append_chat_turns(store: PostingStore, chat_asks: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """Log pending requests, and the assistant's replies if given; returns the new turns with their requests."""
+    new = _checkpointed(chat.append_chat_turns(chat_asks, store.read("chat_log"), replies))
     store.commit({"chat_log": (new.drop("request_id"), "append")})
     return new
 
@@ -462,10 +474,41 @@ def run_refresh_rollups(spark, root):
     return refresh_rollups(_fresh_store(spark, root, "refresh"))
 
 
-def run_upsert_skill_trends_store(spark, root):
+def run_upsert_skill_trends(spark, root):
     return upsert_skill_trends(_fresh_store(spark, root, "upsert"))
 
 
+def run_validate_raw_postings(spark, root):
+    return validate_postings(_fresh_store(spark, root, "validate"), Tables(spark, root).raw_postings)
+
+
+def run_ingest_postings(spark, root):
+    t = Tables(spark, root)
+    return ingest_into(_fresh_store(spark, root, "ingest"), t.raw_postings, t.skill_catalog)
+
+
+def run_ingest_job_skills(spark, root):
+    t = Tables(spark, root)
+    outcomes = ingest_into(_fresh_store(spark, root, "mentions"), t.raw_postings, t.skill_catalog)
+    return ingest.ingest_job_skills(t.raw_postings, outcomes, t.skill_catalog).select("ingest_seq", "skill", "category")
+
+
+def run_backfill_skills_from_text(spark, root):
+    return backfill_skills(_fresh_store(spark, root, "skills"), Tables(spark, root).skill_catalog)
+
+
+def run_backfill_salary_from_text(spark, root):
+    return backfill_salaries(_fresh_store(spark, root, "salaries"))
+
+
+def run_category_backfill(spark, root):
+    return fix_categories(_fresh_store(spark, root, "categories"), Tables(spark, root).skill_catalog)
+
+
+def run_append_chat_turns(spark, root):
+    return append_chat_turns(_fresh_store(spark, root, "turns"), Tables(spark, root).chat_asks)
+
+
 def run_reseed(spark, root, n=1000, seed=11, as_of=STORE_AS_OF):
     return reseed(_fresh_store(spark, root, "reseed"), Tables(spark, root), n, seed, as_of)
 

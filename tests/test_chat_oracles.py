@@ -1,11 +1,13 @@
 """Chat log queries against plain-SQL statements run by DuckDB, plus assembly properties."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hirelens.operators import chat
+from hirelens.plans import store
 from hirelens.sources.tables import read_table
-from tests.conftest import assert_same, duck_for
+from tests.conftest import assert_same, duck_for, rows_of
 
 CASES = [
     (chat.run_recent_history, chat.RECENT_HISTORY_SQL),
@@ -25,7 +27,7 @@ def test_matches_reference_sql(spark, request, folder, run, sql):
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_append_chat_turns_ids_follow_request_order(spark, request, folder):
     root = request.getfixturevalue(folder)
-    got = chat.run_append_chat_turns(spark, root).collect()
+    got = store.run_append_chat_turns(spark, root).collect()
     asks = read_table(spark, root, "chat_asks").where("message IS NOT NULL").collect()
     top = read_table(spark, root, "chat_log").agg(F.max("id")).first()[0]
     assert len(got) == len(asks) > 0
@@ -70,27 +72,46 @@ def test_assemble_messages_sees_earlier_requests(spark):
     assert "totals" in out[10].system_context
 
 
-@pytest.mark.parametrize("chunks", [1, 3, 16, 64])
-def test_next_role_across_chunks_equals_plain_lead(spark, odd, chunks):
-    from pyspark.sql import Window
+@pytest.fixture(params=["8", "300"])
+def partitions(spark, request):
+    """Few partitions, and more than there are turns in most sessions; without reuse of exchanges."""
+    names = {"spark.sql.shuffle.partitions": request.param, "spark.sql.exchange.reuse": "false"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
 
+
+def test_next_role_equals_plain_lead(spark, odd, partitions):
     log = read_table(spark, odd, "chat_log")
     w = Window.partitionBy("session_id").orderBy("created_at", "id")
     want = log.select("id", F.lead("role").over(w).alias("n"))
-    got = chat.next_role(log, chunks).select("id", F.col("_next").alias("n"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
+    got = chat.next_role(log).select("id", F.col("_next").alias("n"))
+    assert rows_of(got) == rows_of(want)
 
-@pytest.mark.parametrize("chunks", [1, 4, 50])
-def test_preceding_turns_across_chunks_equals_plain_window(spark, odd, chunks):
-    from pyspark.sql import Window
 
+def test_preceding_turns_equal_plain_window(spark, odd, partitions):
     log = read_table(spark, odd, "chat_log")
     stream = log.select(
         "session_id", F.lit(0).alias("_k"), F.col("created_at").alias("_t"), F.col("id").alias("_i"),
-        F.lit(None).cast("long").alias("request_id"), "role", F.col("message").alias("content"),
+        "role", F.col("message").alias("content"),
     )
     w = Window.partitionBy("session_id").orderBy("_k", "_t", "_i").rowsBetween(-3, -1)
     want = stream.select("_i", F.collect_list(F.struct("role", "content")).over(w).alias("h"))
-    got = chat.preceding_turns(stream, 3, chunks).select("_i", F.col("history").alias("h"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = chat.preceding_turns(stream, 3).select("_i", F.col("history").alias("h"))
+    assert rows_of(got) == rows_of(want)
+
+
+def test_replies_are_logged_after_their_requests(spark):
+    # made-up requests and one reply
+    asks = spark.createDataFrame(
+        [(7, "a", "q1", "2026-01-02 00:00:00"), (8, None, "q2", "2026-01-02 00:00:00"), (9, "a", None, "2026-01-02 00:00:00")],
+        "request_id long, session_id string, message string, asked_at string",
+    ).withColumn("asked_at", F.to_timestamp("asked_at"))
+    replies = spark.createDataFrame([(7, "r1", "2026-01-02 00:00:03.5"), (9, "r3", "2026-01-02 00:00:04")], "request_id long, message string, replied_at string")
+    log = read_table(spark, "/nonexistent", "chat_log")
+    got = chat.append_chat_turns(asks, log, replies.withColumn("replied_at", F.to_timestamp("replied_at"))).orderBy("id").collect()
+    assert [(r.request_id, r.session_id, r.role, r.message, r.created_at.second) for r in got] == [
+        (7, "a", "user", "q1", 0), (7, "a", "assistant", "r1", 3), (8, "default", "user", "q2", 0)]

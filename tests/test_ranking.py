@@ -13,7 +13,7 @@ def test_rank_all_matches_row_number(spark, parts):
         (F.col("id") % 37).alias("g"), (F.col("id") * 7919 % 2000).alias("k")
     )
     order = [F.col("g").desc(), F.col("k").asc()]
-    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
     got = rank_all(df, order)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

@@ -114,3 +114,38 @@ def test_failed_daily_refresh_leaves_the_store_as_before(spark, odd, monkeypatch
     with pytest.raises(ValueError):
         store.daily_refresh(s, t, n=20, seed=3)
     assert s.state() == before
+
+
+def test_invalid_postings_enter_quarantine_once(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    invalid = store.validate_postings(s, t.raw_postings).where("not valid").count()
+    assert s.read("quarantine").count() == invalid > 0
+    store.validate_postings(s, t.raw_postings)
+    store.ingest_into(s, t.raw_postings, t.skill_catalog)
+    assert s.read("quarantine").count() == invalid
+
+
+def test_repairs_are_stored_and_leave_nothing_to_repair(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    pay = {r.job_id: (r.salary_min, r.salary_max) for r in store.backfill_salaries(s).collect()}
+    stored = s.read("job_posts").where(F.col("job_id").isin(list(pay))).collect()
+    assert pay and {r.job_id: (r.salary_min, r.salary_max) for r in stored} == pay
+    assert s.read("job_posts").count() == t.job_posts.count()
+    found = store.backfill_skills(s, t.skill_catalog)
+    assert s.read("job_skills").count() == t.job_skills.count() + found.count()
+    assert store.backfill_skills(s, t.skill_catalog).count() == 0
+    assert store.fix_categories(s, t.skill_catalog).count() > 0
+    assert store.fix_categories(s, t.skill_catalog).count() == 0
+
+
+def test_chat_turns_are_appended_to_the_log(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    new = store.append_chat_turns(s, t.chat_asks)
+    assert new.count() > 0 and s.read("chat_log").count() == t.chat_log.count() + new.count()
+    assert s.read("chat_log").join(new, "id").count() == new.count()
+
+
+def test_rollup_upsert_is_stored(spark, odd):
+    s = _store(spark, odd)
+    first = store.upsert_skill_trends(s).collect()
+    assert sorted(map(str, store.upsert_skill_trends(s).collect())) == sorted(map(str, first)) != []
