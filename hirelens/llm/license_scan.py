@@ -32,7 +32,7 @@ TEMPLATES = {
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINED = 0.8
-#: Words at which the phrases of one block may start; a block goes on for the longest phrase after that.
+#: Words at which the phrases and templates of one block may start; it goes on after that for the longest phrase, for templates for the longest template.
 STRIDE = 64
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -54,13 +54,14 @@ def _templates(docs: DataFrame, phrases: dict[str, str], templates: dict[str, st
         .groupBy("word").count()
     )
     seen = {r["word"]: r["count"] for r in counts.collect()}
+    reach = {kind: STRIDE - 1 + max(len(t.split()) for t in texts or [""]) for kind, texts in ((True, phrases), (False, templates))}
     rows = []
     for words, label, in_a_row in known:
         order = sorted(set(words), key=lambda w: (seen.get(w, 0), w))
         needed = math.ceil(CONTAINED * len(order))
-        rows += [(w, words, order, needed, label, in_a_row) for w in order[: len(order) - needed + 1]]
+        rows += [(w, words, order, needed, label, in_a_row, reach[in_a_row]) for w in order[: len(order) - needed + 1]]
     return spark.createDataFrame(
-        rows, "prefix string, words array<string>, distinct array<string>, needed int, label string, in_a_row boolean"
+        rows, "prefix string, words array<string>, distinct array<string>, needed int, label string, in_a_row boolean, reach int"
     )
 
 
@@ -74,7 +75,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """
     table = _templates(docs, phrases, templates)
     prefixes = sorted({r["prefix"] for r in table.select("prefix").collect()})
-    longest = max(len(t.split()) for t in phrases)
+    longest = max(len(t.split()) for t in phrases | templates)
     size = F.size("words")
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(STRIDE))
     blocks = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, STRIDE + longest - 1).alias("block")))
@@ -84,7 +85,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         .select("row", "doc_id", "n_words", F.explode_outer("blocks").alias("at"))
         .select("row", "doc_id", "n_words", "at.start", "at.block", F.explode_outer(F.array_intersect("at.block", F.lit(prefixes))).alias("prefix"))
     )
-    shared = F.size(F.array_intersect("block", "distinct"))
+    within = F.slice("block", F.lit(1), F.col("reach"))
+    shared = F.size(F.array_intersect(within, "distinct"))
     length = F.size("words")
     places = F.filter(
         F.sequence(F.lit(0), F.least(F.size("block") - length, F.lit(STRIDE - 1))),
@@ -96,7 +98,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         .withColumn("shared", F.when(F.size("block") >= F.col("needed"), shared))
         .withColumn("matches", F.coalesce(F.col("shared") >= F.col("needed"), F.lit(False)))
         # Of the prefix words that a block holds, the first one speaks for the pair.
-        .withColumn("matches", F.col("matches") & (F.array_intersect("distinct", "block")[0] == F.col("prefix")))
+        .withColumn("matches", F.col("matches") & (F.array_intersect("distinct", within)[0] == F.col("prefix")))
         .withColumn("places", F.when(F.col("matches") & fits, F.transform(places, lambda i: (i + F.col("start")).cast("long"))))
     )
     some = F.size("places") > 0

@@ -3,7 +3,7 @@
 import random
 import re
 
-from hirelens.llm.license_scan import PHRASES, scan_licenses
+from hirelens.llm.license_scan import PHRASES, STRIDE, TEMPLATES, scan_licenses
 
 
 def plain(text):
@@ -38,3 +38,22 @@ def test_longer_templates_match_with_missing_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {0: "gpl-3", 1: "mit", 2: ""}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_templates_match_wherever_they_start(spark):
+    known = {t: (set(t.split()), label) for t, label in (PHRASES | TEMPLATES).items()}
+    longest = max(len(t.split()) for t in known)
+
+    def sliding(words):
+        windows = [set(words[i : i + longest]) for i in range(max(1, len(words) - longest + 1))]
+        shares = [(max(len(w & want) for w in windows) / len(want), label) for want, label in known.values()]
+        return ",".join(sorted({label for share, label in shares if share >= 0.8})), max(share for share, _ in shares)
+
+    texts = []
+    for template in TEMPLATES:
+        words = template.split()
+        for quoted in (words, words[:4] + words[5:]):
+            texts += [["filler"] * at + quoted + ["filler"] * 70 for at in range(STRIDE)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()}
+    assert got == {i: sliding(t) for i, t in enumerate(texts)}
