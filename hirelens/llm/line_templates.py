@@ -3,7 +3,8 @@
 A line's leaf is given by its number of words and its first words, as in log parsing;
 words with digits count as variable fields from the start.  Where a leaf holds
 different lines, the words that most of them have at a place form its template, the
-other places being variable, and lines that agree with enough of it belong to it.
+other places being variable, and lines that agree with enough of it after the first
+words belong to it.
 Any other line is a template of its own.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.sources.tables import pin
 
-#: Leading words that lead to a leaf, and the share of a line's words that must agree with the leaf's template.
+#: Leading words that lead to a leaf, and the share of a line's other words that must agree with the leaf's template.
 DEPTH, ALIKE = 3, 0.7
 #: Different texts in which a template recurs before it is dropped, and words of the shortest line considered.
 TEXTS, WORDS = 5, 4
@@ -50,7 +51,8 @@ def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
     counts = words.groupBy("leaf", "kinds", "place", "word").agg(F.count(F.lit(1)).alias("n"))
     template = counts.where(2 * F.col("n") > F.col("kinds")).select("leaf", "place", F.col("word").alias("fixed"))
-    agrees = F.count(F.when(F.col("word") == F.col("fixed"), 1)) >= ALIKE * F.count(F.lit(1))
+    later = F.col("place") >= DEPTH  # the words before are the same in all lines of a leaf
+    agrees = F.count(F.when(later & (F.col("word") == F.col("fixed")), 1)) >= ALIKE * F.count(F.when(later, 1))
     return words.join(template, ["leaf", "place"], "left").groupBy("leaf", "whole").agg(agrees.alias("agrees")).where("agrees").drop("agrees")
 
 

@@ -20,3 +20,9 @@ def test_recurring_templates_are_dropped_after_the_first(spark):
     assert [got[i].text for i in (8, 9, 10, 11, 12)] == ["rare line of two texts"] * 2 + [None, "", ""]
     assert all(r.n_chars == len(r.text or "") for r in got.values())
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_with_different_endings_stay(spark):
+    texts = [f"we all like {word}\nthey went home {word} again" for word in ("apples", "pears", "plums", "figs", "dates", "limes", "kiwis")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()] == texts
