@@ -4,8 +4,8 @@ A line's leaf is given by its number of words and its first words, as in log par
 words with digits count as variable fields from the start.  Where a leaf holds
 different lines, the words that most of them have at a place form its template, the
 other places being variable, and lines that agree with enough of it after the first
-words belong to it.
-Any other line is a template of its own.
+words belong to it.  The others are grouped by further words that they share, and each
+group has its own template.  A line that agrees with none is a template of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.sources.tables import pin
 
-#: Leading words that lead to a leaf, and the share of a line's other words that must agree with the leaf's template.
+#: Leading words that lead to a leaf, and the share of a line's other words that must agree with a template of the leaf.
 DEPTH, ALIKE = 3, 0.7
 #: Different texts in which a template recurs before it is dropped, and words of the shortest line considered.
 TEXTS, WORDS = 5, 4
@@ -41,19 +41,38 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The (leaf, whole) of different lines that one template of their leaf covers."""
+    """The template of each line (``whole``) that shares its leaf with different lines and agrees with one of its templates.
+
+    Lines that don't agree with their node's template go on to a child of the node, by the most common word that
+    some but not all lines of the node have at a place, until no lines with such a word are left.
+    """
     kinds = lines.groupBy("leaf", "whole").agg(F.count(F.lit(1)).alias("seen"))
     mixed = kinds.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("seen").alias("seen"))
-    mixed = mixed.where((F.col("kinds") > 1) & (F.col("seen") >= TEXTS)).select("leaf", "kinds")
+    mixed = mixed.where((F.col("kinds") > 1) & (F.col("seen") >= TEXTS)).select("leaf")
     words = pin(
-        _lines(docs).join(mixed, "leaf").groupBy("leaf", "whole", "kinds").agg(F.any_value("line").alias("line"))
-        .select("leaf", "whole", "kinds", F.posexplode(F.split("line", " ")).alias("place", "word"))
+        _lines(docs).join(mixed, "leaf").groupBy("leaf", "whole").agg(F.any_value("line").alias("line"))
+        .select(F.col("leaf").alias("node"), "whole", F.posexplode(F.split("line", " ")).alias("place", "word"))
+        .where(F.col("place") >= DEPTH)  # the words before are the same in all lines of a leaf
     )
-    counts = words.groupBy("leaf", "kinds", "place", "word").agg(F.count(F.lit(1)).alias("n"))
-    template = counts.where(2 * F.col("n") > F.col("kinds")).select("leaf", "place", F.col("word").alias("fixed"))
-    later = F.col("place") >= DEPTH  # the words before are the same in all lines of a leaf
-    agrees = F.count(F.when(later & (F.col("word") == F.col("fixed")), 1)) >= ALIKE * F.count(F.when(later, 1))
-    return words.join(template, ["leaf", "place"], "left").groupBy("leaf", "whole").agg(agrees.alias("agrees")).where("agrees").drop("agrees")
+    found = None
+    while True:
+        kinds = words.where(F.col("place") == DEPTH).groupBy("node").agg(F.count(F.lit(1)).alias("kinds"))
+        counts = words.groupBy("node", "place", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(kinds, "node")
+        common = F.struct("n", "place", "word")
+        sorted_out = pin(
+            words.join(counts, ["node", "place", "word"], "left").groupBy("node", "whole")
+            .agg(
+                (F.count(F.when(2 * F.col("n") > F.col("kinds"), 1)) >= ALIKE * F.count(F.lit(1))).alias("agrees"),
+                F.max(F.when(F.col("n") < F.col("kinds"), common)).alias("next"),
+            )
+        )
+        part = sorted_out.where("agrees").select("whole", F.col("node").alias("template"))
+        found = part if found is None else found.unionByName(part)
+        left = sorted_out.where("not agrees and next is not null")
+        if left.isEmpty():
+            return found
+        left = left.select("node", "whole", F.xxhash64("node", "next.place", "next.word").alias("child"))
+        words = pin(words.join(left, ["node", "whole"]).select(F.col("child").alias("node"), "whole", "place", "word"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -64,8 +83,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     texts stay as they are, and a text can become empty.  Only DataFrame operations are used.
     """
     lines = pin(_lines(docs).select("doc_id", "copy", "at", "leaf", "whole"))
-    covered = _generalised(docs, lines).withColumn("template", F.col("leaf"))
-    named = lines.join(covered, ["leaf", "whole"], "left").select("doc_id", "copy", "at", F.coalesce("template", "whole").alias("template"))
+    named = lines.join(_generalised(docs, lines), "whole", "left").select("doc_id", "copy", "at", F.coalesce("template", "whole").alias("template"))
     named = pin(named)
     texts = named.groupBy("template", "copy").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy"))["copy"]

@@ -26,3 +26,13 @@ def test_short_lines_with_different_endings_stay(spark):
     texts = [f"we all like {word}\nthey went home {word} again" for word in ("apples", "pears", "plums", "figs", "dates", "limes", "kiwis")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()] == texts
+
+
+def test_templates_that_share_a_leaf_are_all_found(spark):
+    name = lambda i, k: chr(97 + i) * 3 + chr(97 + k)
+    own = lambda i: "\n".join(f"to be a {' '.join(name(i, 5 * k + j) for j in range(5))} {name(i, 24)}" for k in range(3))
+    shared = lambda i: f"to be a guest named {name(i, 0)} is a joy\nto be a member since {name(i, 1)} costs nothing more"
+    texts = [f"{own(i)}\n{shared(i)}" for i in range(7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0]] + [own(i) for i in range(1, 7)]
