@@ -17,8 +17,8 @@ from hirelens.sources.tables import pin
 
 #: Leading words that lead to a leaf, and the share of a line's other words that must agree with a template of the leaf.
 DEPTH, ALIKE = 3, 0.7
-#: Different texts in which a template recurs before it is dropped, and words of the shortest line considered.
-TEXTS, WORDS = 5, 4
+#: Different texts in which a template of few words recurs before it is dropped, the least for long ones, and the words that lower it by one.
+TEXTS, LEAST_TEXTS, STEP = 6, 2, 4
 
 
 def masked(line: Column) -> Column:
@@ -28,13 +28,20 @@ def masked(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line long enough, with its leaf; ``copy`` names the text, so that equal texts count once."""
+    """Each line with its leaf and the texts it must recur in; ``copy`` names the text, so that equal texts count once.
+
+    Lines too short for a template are compared as they are, and only if they have letters: numbers, brackets and
+    rules recur by chance.
+    """
     words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    short = F.col("words") <= DEPTH
     return (
         docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("line", masked(F.col("line")))
+        .withColumn("line", F.trim("line"))
         .withColumn("words", words)
-        .where(F.col("words") >= WORDS)
+        .where(~short | F.col("line").rlike(r"\p{L}"))
+        .withColumn("line", F.when(short, F.col("line")).otherwise(masked(F.col("line"))))
+        .withColumn("needed", F.greatest(F.lit(LEAST_TEXTS), TEXTS - F.floor(F.col("words") / STEP)).cast("int"))
         .withColumn("leaf", F.xxhash64("words", F.substring_index("line", " ", DEPTH)))
         .withColumn("whole", F.xxhash64("line"))
     )
@@ -46,9 +53,9 @@ def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     Lines that don't agree with their node's template go on to a child of the node, by the most common word that
     some but not all lines of the node have at a place, until no lines with such a word are left.
     """
-    kinds = lines.groupBy("leaf", "whole").agg(F.count(F.lit(1)).alias("seen"))
-    mixed = kinds.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("seen").alias("seen"))
-    mixed = mixed.where((F.col("kinds") > 1) & (F.col("seen") >= TEXTS)).select("leaf")
+    kinds = lines.groupBy("leaf", "whole").agg(F.count(F.lit(1)).alias("seen"), F.any_value("needed").alias("needed"))
+    mixed = kinds.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("seen").alias("seen"), F.any_value("needed").alias("needed"))
+    mixed = mixed.where("kinds > 1 and seen >= needed").select("leaf")
     words = pin(
         _lines(docs).join(mixed, "leaf").groupBy("leaf", "whole").agg(F.any_value("line").alias("line"))
         .select(F.col("leaf").alias("node"), "whole", F.posexplode(F.split("line", " ")).alias("place", "word"))
@@ -76,18 +83,23 @@ def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without the lines whose template recurs in ``TEXTS`` or more different texts.
+    """The rows of ``docs`` without the lines whose template recurs in enough different texts.
+
+    Enough is six for lines of one to three words, one less for every four words more, and two from 16 words on.
 
     The text of the smallest ``doc_id`` keeps such a line, and so do exact copies of that text, so no passage is
     lost altogether.  All columns are kept; ``n_chars``, if there is one, follows the new text.  Null and empty
     texts stay as they are, and a text can become empty.  Only DataFrame operations are used.
     """
-    lines = pin(_lines(docs).select("doc_id", "copy", "at", "leaf", "whole"))
-    named = lines.join(_generalised(docs, lines), "whole", "left").select("doc_id", "copy", "at", F.coalesce("template", "whole").alias("template"))
+    lines = pin(_lines(docs).select("doc_id", "copy", "at", "needed", "leaf", "whole"))
+    named = lines.join(_generalised(docs, lines), "whole", "left").select("doc_id", "copy", "at", "needed", F.coalesce("template", "whole").alias("template"))
     named = pin(named)
-    texts = named.groupBy("template", "copy").agg(F.min("doc_id").alias("doc_id"))
+    texts = named.groupBy("template", "copy").agg(F.min("doc_id").alias("doc_id"), F.any_value("needed").alias("needed"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy"))["copy"]
-    recurring = texts.groupBy("template").agg(F.count(F.lit(1)).alias("texts"), first.alias("keeper")).where(F.col("texts") >= TEXTS)
+    recurring = (
+        texts.groupBy("template").agg(F.count(F.lit(1)).alias("texts"), F.any_value("needed").alias("needed"), first.alias("keeper"))
+        .where("texts >= needed").select("template", "keeper")
+    )
     dropped = (
         named.join(recurring, "template").where("copy != keeper")
         .groupBy("copy").agg(F.collect_set("at").alias("_dropped"))

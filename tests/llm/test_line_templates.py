@@ -36,3 +36,18 @@ def test_templates_that_share_a_leaf_are_all_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
     assert got == [texts[0]] + [own(i) for i in range(1, 7)]
+
+
+def test_longer_lines_need_fewer_texts(spark):
+    line = lambda n: " ".join(f"{chr(97 + n % 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
+    needed = {1: 6, 3: 6, 4: 5, 8: 4, 12: 3, 16: 2, 60: 2}
+    texts = {}
+    for n, least in needed.items():
+        for copies, mark in ((least, ""), (least - 1, "z")):
+            for i in range(copies):
+                texts[len(texts)] = (f"own {chr(97 + i)}{mark} {line(n)[:2]}", mark + line(n), i > 0 and not mark)
+    for i in range(8):
+        texts[len(texts)] = (f"list {chr(97 + i)}", "42\n}\n\n---", False)
+    docs = spark.createDataFrame([(i, f"{own}\n{shared}") for i, (own, shared, _) in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: own if dropped else f"{own}\n{shared}" for i, (own, shared, dropped) in texts.items()}
