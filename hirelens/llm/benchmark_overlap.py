@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.textbytes import U, mix, text_bytes, text_slices, word_hashes
 
-#: Which words of a twelve-word span make up a seed.
-MASKS = ("110110011101", "101101110011", "111010110101")
+#: Which words of a short span make up a seed.  However the words that may differ lie in a window, one of these masks
+#: fits between them, so every overlap that passes the comparison is found.
+MASKS = ("11111", "111011", "11001011")
 #: Words compared around a hit, and the percentage of them that must agree.
 WINDOW, AGREE = 20, 80
 #: Items with fewer words are everyday phrases and aren't searched for.
@@ -48,16 +49,12 @@ class SeedIndex:
         self.ids = items.column("item_id").to_pylist()
         self.words, self.limits = word_hashes(*text_bytes(items.column("text")), _LETTERS_AND_DIGITS)
         length = np.diff(self.limits)
-        span = len(MASKS[0])
-        short = sorted(set(length[(length >= LEAST_WORDS) & (length < span)].tolist()))
         self.tables = []
-        for mask in [*MASKS, *("1" * n for n in short)]:  # all words of a short item must agree
-            whole = len(mask) < span
+        for mask in MASKS:
             seeds = _seeds(self.words, mask)
             at = np.arange(len(seeds))
             item = np.searchsorted(self.limits, at, side="right") - 1
-            inside = at + len(mask) <= self.limits[item + 1]
-            keep = inside & ((length[item] == len(mask)) if whole else (length[item] >= span))
+            keep = (at + len(mask) <= self.limits[item + 1]) & (length[item] >= LEAST_WORDS)
             order = np.argsort(seeds[keep], kind="stable")
             seeds, at, item = seeds[keep][order], at[keep][order], item[keep][order]
             likely = np.zeros(1 << 20, bool)
@@ -79,9 +76,9 @@ class SeedIndex:
                     continue
                 for k in range(lo, hi):
                     start = w - int(at[k] - self.limits[item[k]])  # where the item's first word would stand
-                    if (text, int(item[k])) in found or (start, int(item[k])) in tried:
+                    if (text, int(item[k])) in found or (text, start, int(item[k])) in tried:
                         continue
-                    tried.add((start, int(item[k])))
+                    tried.add((text, start, int(item[k])))
                     if agreeing := self._agreeing(words, limits[text], limits[text + 1], start, int(item[k])):
                         found[text, int(item[k])] = (max(start, int(limits[text])) - int(limits[text]), agreeing)
         return [(text, item, *rest) for (text, item), rest in sorted(found.items())]

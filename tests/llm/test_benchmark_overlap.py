@@ -1,8 +1,11 @@
 """Benchmark passages planted in made-up documents."""
 
 import random
+from itertools import combinations
 
-from hirelens.llm.benchmark_overlap import find_overlaps, without_overlaps
+import pyarrow as pa
+
+from hirelens.llm.benchmark_overlap import SeedIndex, find_overlaps, without_overlaps
 
 
 def test_passages_are_found_and_clean_documents_kept(spark, monkeypatch):
@@ -35,3 +38,18 @@ def test_passages_are_found_and_clean_documents_kept(spark, monkeypatch):
     assert first[0, 0] == 50
     assert without_overlaps(frame, bench.limit(0)).count() == len(rows)
     assert find_overlaps(frame.limit(0), bench).count() == 0
+
+
+def test_every_allowed_placement_of_replaced_words_is_found():
+    for length in range(8, 21):
+        item = [f"w{i}" for i in range(length)]
+        index = SeedIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+        replaced = list(combinations(range(length), length // 5))
+        texts = [" ".join("other" if i in places else w for i, w in enumerate(item)) for places in replaced]
+        assert [hit[0] for hit in index.hits(pa.array(texts))] == list(range(len(texts))), length
+
+
+def test_halves_of_an_item_in_neighbouring_texts_are_both_found():
+    item = [f"w{i}" for i in range(40)]
+    index = SeedIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    assert [hit[0] for hit in index.hits(pa.array([" ".join(item[:20]), " ".join(item[20:])]))] == [0, 1]
