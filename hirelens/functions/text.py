@@ -6,7 +6,7 @@ whole-stage code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -80,22 +80,12 @@ def url_quote(c) -> Column:
     return F.replace(enc, F.lit("%2F"), F.lit("/"))
 
 
-def city_alias_map(city_aliases) -> dict:
-    """Alias -> canonical city from the small alias catalog (first spelling wins)."""
-    from hirelens.sources.tables import collect_catalog
+def with_city_norm(df: DataFrame, city_aliases: DataFrame) -> DataFrame:
+    """``df`` with ``city_norm``: the city trimmed, title-cased and, where that is a known alias, replaced by its name.
 
-    out = {}
-    for r in collect_catalog(city_aliases.select("alias", "city")):
-        if r["alias"] is not None and r["alias"] not in out:
-            out[r["alias"]] = r["city"]
-    return out
-
-
-def normalize_city(c, aliases: dict) -> Column:
-    """Trimmed, title-cased city with known aliases mapped; NULL and '' give ''."""
-    raw = _col(c)
-    cased = title_case(strip_ws(raw))
-    if aliases:
-        mapping = F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k), F.lit(v))])
-        cased = F.coalesce(F.try_element_at(mapping, cased), cased)
-    return F.when(raw.isNull() | (raw == F.lit("")), F.lit("")).otherwise(cased)
+    Null and empty cities give an empty text.
+    """
+    aliases = city_aliases.groupBy(F.col("alias").alias("_cased")).agg(F.min("city").alias("_known"))
+    cased = F.when(F.col("city") != "", title_case(strip_ws("city")))
+    known = df.withColumn("_cased", cased).join(aliases, "_cased", "left")
+    return known.withColumn("city_norm", F.coalesce("_known", "_cased", F.lit(""))).drop("_known", "_cased")

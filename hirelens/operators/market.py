@@ -30,7 +30,7 @@ from hirelens.functions.exact import (
 from hirelens.functions.ranking import ordered_names, rank_all, top_k, top_k_per_group
 from hirelens.functions.roles import classify_columns, profile_entries
 from hirelens.functions.salary import bracket_position, salary_bracket
-from hirelens.functions.text import city_alias_map, normalize_city
+from hirelens.functions.text import with_city_norm
 from hirelens.operators.filters import filter_role
 from hirelens.sources.tables import Tables
 
@@ -247,9 +247,8 @@ def company_top_skills(posts: DataFrame, skills: DataFrame, k: int = 5) -> DataF
 
 def normalized_city_demand(posts: DataFrame, city_aliases: DataFrame) -> DataFrame:
     """City demand after canonicalising city names; every canonical city ranked."""
-    aliases = city_alias_map(city_aliases)
     total = row_count(posts)
-    norm = priced(posts).withColumn("city_norm", normalize_city("city", aliases))
+    norm = with_city_norm(priced(posts), city_aliases)
     agg = (
         norm.where(F.col("city_norm") != "")
         .groupBy("city_norm")

@@ -38,8 +38,8 @@ def salary_estimate(posts: DataFrame, holdout_mod: int = 10) -> DataFrame:
         experience_level().alias("lvl"),
         F.coalesce(F.col("city"), F.lit("")).alias("c"),
         mid_decimal().cast("double").alias("mid"),
-        ((F.col("job_id") % holdout_mod) == 0).alias("is_holdout"),
-    )
+        ((F.col("job_id") % holdout_mod) == 0).alias("_tenth"),
+    ).withColumn("is_holdout", F.col("_tenth") & F.col("mid").isNotNull())
     train = feats.where(F.col("mid").isNotNull() & ~F.col("is_holdout"))
     levels = [["t", "lvl", "c"], ["t", "lvl"], ["t"], ["lvl"]]
     out = feats
@@ -70,8 +70,8 @@ def role_classifier(raw: DataFrame, holdout_mod: int = 10, features: int = 1 <<
         "role_category",
         F.lower(strip_ws("title")).alias("_t"),
         F.concat_ws(" ", F.col("title"), F.col("title"), F.coalesce(F.col("description"), F.lit(""))).alias("text"),
-        ((F.col("ingest_seq") % holdout_mod) == 0).alias("is_holdout"),
-    )
+        ((F.col("ingest_seq") % holdout_mod) == 0).alias("_tenth"),
+    ).withColumn("is_holdout", F.col("_tenth") & F.col("role_category").isNotNull())
     train = rows.where(F.col("role_category").isNotNull() & ~F.col("is_holdout"))
     indexer = StringIndexer(inputCol="role_category", outputCol="label").fit(train)
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}+#]+", toLowercase=True)

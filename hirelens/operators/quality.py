@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.salary import parse_salary
-from hirelens.functions.skills import category_lookup
+from hirelens.functions.skills import with_category, with_named_skills
 from hirelens.functions.text import is_blank, strip_ws
-from hirelens.operators.enrich import extract_skills, with_found_skills_of
-from hirelens.sources.tables import Tables, collect_catalog
+from hirelens.operators.enrich import extract_skills
+from hirelens.sources.tables import Tables
 
 KEY = ["title", "company", "posted_date"]
 
@@ -73,48 +73,34 @@ def column_null_profile(posts: DataFrame) -> DataFrame:
 
 def unknown_skills(skills: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mentioned skill names missing from the catalog, with volume and a likely catalog match."""
-    keyed = catalog.select(
-        "ordinal", "skill", F.lower(strip_ws("skill")).alias("k")
-    )
-    rows = collect_catalog(keyed)
-    names = sorted({r["skill"] for r in rows if r["skill"] is not None})
-    first = {}
-    for r in sorted(rows, key=lambda r: r["ordinal"]):
-        if r["k"] is not None and r["k"] not in first:
-            first[r["k"]] = r["skill"]
-    unknown = skills.where(~F.col("skill").isin(names)) if names else skills
+    known = catalog.groupBy(F.lower(strip_ws("skill")).alias("_name")).agg(F.min_by("skill", "ordinal").alias("close_match"))
     # Mention rows are unique per (job_id, skill): postings equal mention rows,
     # counted with map-side partial aggregation even for a very common name.
-    agg = unknown.groupBy("skill").agg(
+    unknown = skills.where("skill is not null").join(catalog.select("skill"), "skill", "left_anti").groupBy("skill").agg(
         F.count(F.lit(1)).alias("mentions"), F.count(F.col("job_id")).alias("postings")
     )
-    if first:
-        mapping = F.create_map(*[x for k, v in first.items() for x in (F.lit(k), F.lit(v))])
-        close = F.try_element_at(mapping, F.lower(strip_ws("skill")))
-    else:
-        close = F.lit(None).cast("string")
-    return agg.select("skill", "mentions", "postings", close.alias("close_match"))
+    named = unknown.withColumn("_name", F.lower(strip_ws("skill")))
+    return named.join(known, "_name", "left").select("skill", "mentions", "postings", "close_match")
 
 
 def category_backfill(skills: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mentions whose stored category differs from the catalog's (NULL counts as different)."""
-    expected = category_lookup("skill", catalog)
+    stored = skills.select("job_id", "skill", F.col("category").alias("stored"))
     return (
-        skills.select("job_id", "skill", F.col("category").alias("stored"), expected.alias("expected"))
+        with_category(stored, catalog).select("job_id", "skill", "stored", F.col("category").alias("expected"))
         .where(~F.col("stored").eqNullSafe(F.col("expected")))
     )
 
 
 def skill_extraction_gaps(posts: DataFrame, skills: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per posting: catalog skills found in its text against its stored catalog skills."""
-    names = sorted({r["skill"] for r in collect_catalog(catalog.select("skill")) if r["skill"] is not None})
     stored = (
-        skills.where(F.col("skill").isin(names))
+        skills.join(catalog.select("skill"), "skill", "left_semi")
         .groupBy("job_id")
         .agg(F.collect_set("skill").alias("_stored"))
     )
-    found = with_found_skills_of(posts.select("job_id", "description"), catalog).select(
-        "job_id", F.col("_found.skill").alias("_found")
+    found = with_named_skills(posts.select("job_id", "description"), "job_id", catalog).select(
+        "job_id", F.col("named").alias("_found")
     )
     empty = F.array().cast("array<string>")
     both = found.join(stored, "job_id", "left").select(

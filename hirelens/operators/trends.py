@@ -197,8 +197,8 @@ def weekly_city_stats(posts: DataFrame, k: int = 5) -> DataFrame:
 
 def upsert_by_key(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``fresh`` replace stored rows with the same key; other stored rows stay."""
-    kept = stored.join(fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
+    both = stored.withColumn("_new", F.lit(False)).unionByName(fresh.select(*stored.columns).withColumn("_new", F.lit(True)))
+    return both.groupBy(*keys).agg(F.max_by(F.struct(*stored.columns), "_new").alias("_row")).select("_row.*")
 
 
 def upsert_skill_trends(stored: DataFrame, posts: DataFrame, skills: DataFrame) -> DataFrame:

@@ -8,14 +8,20 @@ Layout under the store root::
 A state file lists each table's live folders, the last increment taken from
 each stream, and the numbers given to generated batches.  A job writes
 new folders and then publishes all its changes with the next state file, so a
-failed job leaves the store as it was.  The file must not exist yet: of two jobs
+failed job leaves the store as it was.  The file is written under another name and
+then renamed, so nobody reads half of it, and its final name must be free: of two jobs
 that publish at once, one fails and can be run again.  Every read starts from the
 newest state, so several store objects can share a root.
+
+Tables that are amended little by little (weekly rollups, chat histories) consist of slices,
+such as weeks.  A change can replace just the slices that it touches: its folder holds their
+rows, and the state notes that these slices no longer count in the folders before.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import json
 import uuid
 
@@ -25,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.calendar import STORE_AS_OF, as_date, week_label
-from hirelens.functions.skills import category_lookup
-from hirelens.operators import chat, quality, trends
+from hirelens.functions.skills import with_category
+from hirelens.operators import chat, quality, reposts, trends
 from hirelens.plans import generate, ingest
 from hirelens.sources.schemas import SCHEMAS
 from hirelens.sources.tables import Tables, new_work_path, pin
@@ -75,6 +81,39 @@ EXTRA_SCHEMAS = {
             T.StructField("last_batch", T.LongType()),
         ]
     ),
+    "scrape_health": T.StructType(
+        [
+            T.StructField("scrape_day", T.DateType()),
+            T.StructField("source", T.StringType()),
+            T.StructField("received", T.LongType()),
+            T.StructField("rejected", T.LongType()),
+            T.StructField("without_salary", T.LongType()),
+            T.StructField("without_skills", T.LongType()),
+            T.StructField("last_batch", T.LongType()),
+        ]
+    ),
+    "posting_versions": T.StructType(
+        [
+            T.StructField("title", T.StringType()),
+            T.StructField("company", T.StringType()),
+            T.StructField("posted_date", T.DateType()),
+            T.StructField("version", T.IntegerType()),
+            T.StructField("job_id", T.LongType()),
+            T.StructField("ingest_seq", T.LongType()),
+            T.StructField("changed", T.ArrayType(T.StringType())),
+            T.StructField("postings", T.LongType()),
+            T.StructField("is_current", T.BooleanType()),
+        ]
+    ),
+}
+
+#: Tables that consist of slices, and the value that names a row's slice.
+SLICES = {
+    "skill_trends": "week",
+    "company_stats": "week",
+    "city_stats": "week",
+    "chat_history": "string(pmod(xxhash64(session_id), 64))",
+    "scrape_health": "string(scrape_day)",
 }
 
 #: Arrival numbers from here on belong to generated postings.
@@ -89,28 +128,40 @@ class StoreChanged(RuntimeError):
     """Another job changed the same tables meanwhile; nothing was published, so the job can be run again."""
 
 
+def job(work):
+    """A function that changes a store: it starts from the newest tables, whatever was read before."""
+
+    @functools.wraps(work)
+    def run(store: "PostingStore", *args, **kwargs):
+        store.begin()
+        return work(store, *args, **kwargs)
+
+    return run
+
+
 class PostingStore:
     """A folder of published tables; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._read: dict[str, list[str]] = {}
+        self._read: dict[str, list] = {}
 
-    def _path(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_state/{name}")
+    def _files(self, name: str):
+        """A path under the root, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def state(self) -> dict:
         """The newest published state."""
-        empty = {"version": 0, "tables": {}, "streams": {}, "batches": {}, "numbered": 0}
+        empty = {"version": 0, "tables": {}, "slices": {}, "replaced": {}, "streams": {}, "batches": {}, "numbered": 0}
         if not _exists(self.spark, f"{self.root}/_state"):
             return empty
-        folder, files = self._path("")
+        folder, files = self._files("_state")
         versions = [int(f.getPath().getName()[:-5]) for f in files.listStatus(folder) if f.getPath().getName().endswith(".json")]
         if not versions:
             return empty
-        stream = files.open(self._path(f"{max(versions)}.json")[0])
+        stream = files.open(self._files(f"_state/{max(versions)}.json")[0])
         try:
             return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
@@ -120,13 +171,25 @@ class PostingStore:
         """Whether a stream's increment is already in the store."""
         return self.state()["streams"].get(stream, -1) >= batch_id
 
-    def read(self, name: str) -> DataFrame:
-        """Published rows of a table (an empty typed table when there are none)."""
-        folders = self.state()["tables"].get(name, [])
-        self._read[name] = folders
-        if not folders:
-            return self.spark.createDataFrame([], _schema(name))
-        return self.spark.read.schema(_schema(name)).parquet(*folders)
+    def begin(self) -> None:
+        """Start a job: what it reads from now on must still be current when it publishes."""
+        self._read = {}
+
+    def read(self, name: str, slices: list[str] | None = None) -> DataFrame:
+        """Published rows of a table, or of some of its slices (an empty typed table when there are none)."""
+        state = self.state()
+        folders = state["tables"].get(name, [])
+        replaced = {f: state["replaced"].get(f, []) for f in folders}
+        self._read.setdefault(name, replaced)  # a later read may meet another job's change, which publishing has to notice
+        if slices is not None:
+            folders = [f for f in folders if f not in state["slices"] or set(slices) & set(state["slices"][f])]
+        rows = self.spark.createDataFrame([], _schema(name))
+        if whole := [f for f in folders if not replaced[f]]:
+            rows = self.spark.read.schema(_schema(name)).parquet(*whole)
+        for folder in (f for f in folders if replaced[f]):
+            part = self.spark.read.schema(_schema(name)).parquet(folder)
+            rows = rows.unionByName(part.where(~F.expr(SLICES[name]).isin(replaced[folder])))
+        return rows if slices is None else rows.where(F.expr(SLICES[name]).isin(slices))
 
     def _write(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -136,8 +199,9 @@ class PostingStore:
     def commit(self, changes: dict, increment: tuple[str, int] | None = None, batch: str | None = None, size: int = 0) -> None:
         """Write each ``name -> (DataFrame, mode)`` and publish all together.
 
-        Mode ``append`` adds to the table, ``replace`` takes its place.  ``increment`` is the stream and batch id that
-        the changes come from; ``batch`` and ``size`` are a generated batch and how many numbers it uses.
+        Mode ``append`` adds to the table, ``replace`` takes its place, and a list of slices replaces just those.
+        ``increment`` is the stream and batch id that the changes come from; ``batch`` and ``size`` are a generated
+        batch and how many numbers it uses.
         """
         written = {name: (self._write(name, df), mode) for name, (df, mode) in changes.items()}
         self._publish(written, increment, batch, size)
@@ -145,25 +209,55 @@ class PostingStore:
     def _publish(self, written: dict, increment=None, batch=None, size: int = 0) -> None:
         state, read = self.state(), self._read
         self._read = {}
-        if moved := [name for name in written if name in read and read[name] != state["tables"].get(name, [])]:
-            raise StoreChanged(f"changed since this job read them: {', '.join(moved)}")
+        for name in written:
+            live = {f: state["replaced"].get(f, []) for f in state["tables"].get(name, [])}
+            if read.get(name, live) != live:
+                raise StoreChanged(f"{name} has changed since this job read it")
         for name, (path, mode) in written.items():
-            state["tables"][name] = (state["tables"].get(name, []) if mode == "append" else []) + [path]
+            folders = state["tables"].get(name, [])
+            if mode == "replace":
+                for folder in folders:
+                    state["replaced"].pop(folder, None)
+                    state["slices"].pop(folder, None)
+                folders = []
+            elif mode != "append":
+                folders = [f for f in folders if self._keeps_rows(state, f, mode)]
+                state["slices"][path] = mode
+            state["tables"][name] = [*folders, path]
         if increment:
             state["streams"][increment[0]] = increment[1]
         if batch and batch not in state["batches"]:
             state["batches"][batch] = state["numbered"]
             state["numbered"] += size
         state["version"] += 1
-        path, files = self._path(f"{state['version']}.json")
+        draft, files = self._files(f"_state/{uuid.uuid4().hex}.draft")
+        out = files.create(draft, False)
+        out.write(bytearray(json.dumps(state), "utf-8"))
+        out.close()
+        self._rename(draft, files, f"_state/{state['version']}.json")
+
+    @staticmethod
+    def _keeps_rows(state: dict, folder: str, slices: list[str]) -> bool:
+        """Note in ``state`` that slices of a folder are replaced; false if none of its own are left."""
+        gone = {*state["replaced"].pop(folder, []), *slices}
+        if folder in state["slices"] and gone >= set(state["slices"][folder]):
+            del state["slices"][folder]
+            return False
+        state["replaced"][folder] = sorted(gone)
+        return True
+
+    def _rename(self, draft, files, name: str) -> None:
+        """Give a finished file its name, unless another job took that name first."""
+        jvm, spark = self.spark._jvm, self.spark.sparkContext
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+        no_options = spark._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
         try:
-            out = files.create(path, False)
+            context.rename(draft, self._files(name)[0], no_options)
         except Py4JJavaError as error:
             if "AlreadyExists" in str(error.java_exception):
-                raise StoreChanged(f"another job published version {state['version']} first") from error
+                files.delete(draft, False)
+                raise StoreChanged(f"another job published {name} first") from error
             raise
-        out.write(bytearray(json.dumps(state), "utf-8"))
-        out.close()
 
     @classmethod
     def open_over(cls, spark: SparkSession, root: str, source: str, tables=None) -> "PostingStore":
@@ -197,36 +291,40 @@ def new_rejects(store: PostingStore, checked: DataFrame) -> DataFrame:
     )
 
 
+@job
 def validate_postings(store: PostingStore, raw: DataFrame) -> DataFrame:
     """Check raw postings and put the invalid ones in quarantine, each once; returns the verdict on every row."""
     store.commit({"quarantine": (new_rejects(store, ingest.validated(raw)), "append")})
     return ingest.validate_raw_postings(raw)
 
 
-def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame):
+def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame, anew: bool = False):
     """Outcomes of ingesting ``raw`` and the table changes that publish them.
 
     Rows whose ``ingest_seq`` is already in the ingest log are skipped, so
     re-running the same batches inserts nothing.  The outcomes are pinned
     (checkpointed) because they are read after the store has changed.
+    ``anew`` starts an emptied store over: earlier arrivals and mentions are forgotten.
     """
     low, high = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
     seen = store.read("ingest_log").select("ingest_seq").where(F.col("ingest_seq").between(F.lit(low), F.lit(high)))
-    fresh = _checkpointed(raw.join(seen, "ingest_seq", "left_anti"))
+    fresh = _checkpointed(raw if anew else raw.join(seen, "ingest_seq", "left_anti"))
     out = _checkpointed(ingest.ingest_outcomes(fresh, store.read("job_posts")))
     log = out.join(fresh.select("ingest_seq", "batch_id"), "ingest_seq")
     quarantine = new_rejects(store, ingest.validated(fresh))
     posts = ingest.new_postings(fresh, out)
     mentions = ingest.ingest_job_skills(fresh, out, catalog).select("job_id", "skill", "category")
+    mode = "replace" if anew else "append"
     changes = {
-        "job_posts": (posts, "append"),
-        "job_skills": (mentions, "append"),
-        "ingest_log": (log, "append"),
+        "job_posts": (posts, mode),
+        "job_skills": (mentions, mode),
+        "ingest_log": (log, mode),
         "quarantine": (quarantine, "append"),
     }
     return out, changes
 
 
+@job
 def ingest_into(store: PostingStore, raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ingest raw postings and publish them in one step; returns the per-row outcomes."""
     out, changes = ingest_changes(store, raw, catalog)
@@ -259,8 +357,8 @@ def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, mer
 
     ``merge``: new rows replace stored rows of the same key, other stored
     rows stay.  ``days``: only the weeks of these dates are recomputed, from a
-    scan bounded by their first and last day, and every stored row of those weeks
-    is replaced while other weeks are kept as they are.
+    scan bounded by their first and last day, and only the slices of those weeks
+    are replaced.
     """
     weeks = None
     if days is not None:
@@ -273,16 +371,15 @@ def rollup_changes(store: PostingStore, posts: DataFrame, skills: DataFrame, mer
     for name, df in compute_rollups(posts, skills).items():
         if weeks == []:
             break
-        if weeks is not None:
-            df = store.read(name).where(~F.col("week").isin(weeks)).unionByName(df)
-        elif merge:
+        if merge and weeks is None:
             df = trends.upsert_by_key(store.read(name), df, _ROLLUP_KEYS[name])
-        changes[name] = (df, "replace")
+        changes[name] = (df, "replace" if weeks is None else weeks)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     stamp = store.spark.createDataFrame([(store.state()["version"] + 1, now)], EXTRA_SCHEMAS["refresh_log"])
     return changes | {"refresh_log": (stamp, "append")}
 
 
+@job
 def refresh_rollups(store: PostingStore, merge: bool = True) -> DataFrame:
     """Recompute the weekly rollups over all postings and publish them with a refresh record.
 
@@ -296,8 +393,12 @@ def replace_postings(store: PostingStore, posts: DataFrame, skills: DataFrame) -
     store.commit({"job_posts": (posts, "replace"), "job_skills": (skills, "replace")})
 
 
+@job
 def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
-    """Replace postings and mentions with ``n`` generated ones and rebuild every rollup from scratch."""
+    """Replace postings and mentions with ``n`` generated ones and rebuild every rollup from scratch, as one change.
+
+    The store also forgets which arrivals it has seen, so that they are inserted again when they come back.
+    """
     gen = generate.generate_postings(
         store.spark, catalogs.role_profiles, catalogs.experience_levels, catalogs.name_lists, n, seed, as_of
     )
@@ -306,10 +407,13 @@ def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0,
         "ingest_seq", F.lit("inserted").alias("outcome"), (F.col("ingest_seq") + 1).alias("job_id"),
         F.to_date("posted_date").alias("posted_on"),
     )
-    posts = ingest.new_postings(raw, outcomes)
-    mentions = ingest.ingest_job_skills(raw, outcomes, catalogs.skill_catalog).select("job_id", "skill", "category")
-    replace_postings(store, posts, mentions)
-    refresh_rollups(store, merge=False)
+    posts = _checkpointed(ingest.new_postings(raw, outcomes))
+    mentions = _checkpointed(
+        ingest.ingest_job_skills(raw, outcomes, catalogs.skill_catalog).select("job_id", "skill", "category")
+    )
+    forgotten = store.spark.createDataFrame([], EXTRA_SCHEMAS["ingest_log"])
+    changes = {"job_posts": (posts, "replace"), "job_skills": (mentions, "replace"), "ingest_log": (forgotten, "replace")}
+    store.commit(changes | rollup_changes(store, posts, mentions, merge=False))
     return _report(store, n)
 
 
@@ -346,6 +450,7 @@ def _counts(store: PostingStore) -> tuple[int, int]:
     return store.read("job_posts").count(), store.read("job_skills").count()
 
 
+@job
 def scrape_run(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
     """Generate ``n`` postings, ingest the new ones, report counts; rollups are left alone."""
     raw, name = _generated(store, catalogs, n, seed, as_of)
@@ -358,6 +463,7 @@ def scrape_run(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int =
     )
 
 
+@job
 def daily_refresh(store: PostingStore, catalogs: Tables, n: int = 200, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
     """Scrape a small batch and bring every rollup up to date, published as one change; one row with the refresh time."""
     raw, name = _generated(store, catalogs, n, seed, as_of)
@@ -373,16 +479,22 @@ def daily_refresh(store: PostingStore, catalogs: Tables, n: int = 200, seed: int
     )
 
 
+@job
 def seed_if_empty(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
-    """Seed an empty store with generated postings; refresh the rollups either way."""
+    """Seed an empty store with generated postings; refresh the rollups either way.
+
+    An emptied store takes the generated postings even if it held the same ones before.
+    """
     seeded = store.read("job_posts").isEmpty()
     if seeded:
-        scrape_run(store, catalogs, n, seed, as_of)
+        raw, name = _generated(store, catalogs, n, seed, as_of)
+        store.commit(ingest_changes(store, raw, catalogs.skill_catalog, anew=True)[1], batch=name, size=n)
     refresh_rollups(store)
     jobs = store.read("job_posts").count()
     return store.spark.createDataFrame([(bool(seeded), jobs)], "seeded boolean, jobs_in_db bigint")
 
 
+@job
 def compact(store: PostingStore) -> DataFrame:
     """Merge postings sharing a natural key into the smallest job_id; returns (job_id, kept_job_id)."""
     posts, skills = store.read("job_posts"), store.read("job_skills")
@@ -407,6 +519,7 @@ def compact_plan(posts: DataFrame) -> DataFrame:
     ).select("job_id", "kept_job_id")
 
 
+@job
 def backfill_skills(store: PostingStore, catalog: DataFrame) -> DataFrame:
     """Append mentions found in the text of postings that have none."""
     found = _checkpointed(quality.skills_backfill(store.read("job_posts"), store.read("job_skills"), catalog))
@@ -414,6 +527,7 @@ def backfill_skills(store: PostingStore, catalog: DataFrame) -> DataFrame:
     return found
 
 
+@job
 def backfill_salaries(store: PostingStore) -> DataFrame:
     """Rewrite postings with salary numbers parsed from their text where they were missing."""
     posts = store.read("job_posts")
@@ -433,6 +547,7 @@ def backfill_salaries(store: PostingStore) -> DataFrame:
     return fill
 
 
+@job
 def remove_orphans(store: PostingStore) -> DataFrame:
     orphans = _checkpointed(quality.orphan_skill_rows(store.read("job_skills"), store.read("job_posts")))
     kept = store.read("job_skills").join(store.read("job_posts").select("job_id"), "job_id", "left_semi")
@@ -440,20 +555,23 @@ def remove_orphans(store: PostingStore) -> DataFrame:
     return orphans
 
 
+@job
 def fix_categories(store: PostingStore, catalog: DataFrame) -> DataFrame:
     skills = store.read("job_skills")
     wrong = _checkpointed(quality.category_backfill(skills, catalog))
-    fixed = skills.select("job_id", "skill", category_lookup("skill", catalog).alias("category"))
+    fixed = with_category(skills.drop("category"), catalog)
     store.commit({"job_skills": (fixed, "replace")})
     return wrong
 
 
+@job
 def upsert_skill_trends(store: PostingStore) -> DataFrame:
     merged = trends.upsert_skill_trends(store.read("skill_trends"), store.read("job_posts"), store.read("job_skills"))
     store.commit({"skill_trends": (merged, "replace")})
     return store.read("skill_trends")
 
 
+@job
 def append_chat_turns(store: PostingStore, chat_asks: DataFrame, replies: DataFrame | None = None) -> DataFrame:
     """Log pending requests, and the assistant's replies if given; returns the new turns with their requests."""
     new = _checkpointed(chat.append_chat_turns(chat_asks, store.read("chat_log"), replies))
@@ -461,6 +579,13 @@ def append_chat_turns(store: PostingStore, chat_asks: DataFrame, replies: DataFr
     return new
 
 
+@job
+def record_versions(store: PostingStore, raw: DataFrame) -> DataFrame:
+    """Write the change history of all postings, stored and incoming, as a table; returns it."""
+    store.commit({"posting_versions": (reposts.posting_versions(store.read("job_posts"), raw), "replace")})
+    return store.read("posting_versions")
+
+
 # ------------------------------------------------------------------ runners
 # Each runner opens a fresh store over the given tables in the shared work
 # folder, runs the job there and returns what it reports.
@@ -525,5 +650,9 @@ def run_daily_refresh(spark, root, n=200, seed=11, as_of=STORE_AS_OF):
     return daily_refresh(_fresh_store(spark, root, "daily"), Tables(spark, root), n, seed, as_of)
 
 
+def run_posting_versions(spark, root):
+    return record_versions(_fresh_store(spark, root, "versions"), Tables(spark, root).raw_postings)
+
+
 def run_compact_store(spark, root):
     return compact(_fresh_store(spark, root, "compact"))

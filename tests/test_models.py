@@ -58,3 +58,15 @@ def test_approximations_within_bounds(spark, request, folder):
         allowed = {round(m, 1) for m in mids[lo:hi + 1]}
         assert any(abs(got[f"p{p}"] - a) < 0.051 for a in allowed), p
     assert got["count"] == n
+
+
+def test_only_labelled_rows_count_as_held_out(spark, odd):
+    t = Tables(spark, odd)
+    unlabelled = t.job_posts.withColumn("salary_max", F.when(F.col("job_id") % 20 != 0, F.col("salary_max")))
+    held = models.salary_estimate(unlabelled).where("is_holdout").select("job_id")
+    want = unlabelled.where("job_id % 10 = 0 and salary_min is not null and salary_max is not null").select("job_id")
+    assert want.count() > 0 and held.exceptAll(want).count() == want.exceptAll(held).count() == 0
+    raw = t.raw_postings.withColumn("role_category", F.when(F.col("ingest_seq") % 20 != 0, F.col("role_category")))
+    held = models.role_classifier(raw).where("is_holdout").select("ingest_seq")
+    want = raw.where("ingest_seq % 10 = 0 and role_category is not null and title is not null").select("ingest_seq")
+    assert held.exceptAll(want).count() == want.exceptAll(held).count() == 0

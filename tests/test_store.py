@@ -86,6 +86,7 @@ def test_store_objects_that_share_a_root_keep_each_others_rows(spark, odd):
     b = store.PostingStore(spark, a.root)
     before = b.read("chat_log").count()
     a.commit({"chat_log": (_turn(spark, -1), "append")})
+    b.begin()
     b.read("chat_log")
     b.commit({"chat_log": (_turn(spark, -2), "append")})
     assert a.read("chat_log").count() == before + 2
@@ -149,3 +150,52 @@ def test_rollup_upsert_is_stored(spark, odd):
     s = _store(spark, odd)
     first = store.upsert_skill_trends(s).collect()
     assert sorted(map(str, store.upsert_skill_trends(s).collect())) == sorted(map(str, first)) != []
+
+
+def test_postings_come_back_after_a_reseed(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    first = store.scrape_run(s, t, n=20, seed=3).first()
+    assert first.jobs_inserted == 20
+    store.reseed(s, t, n=5, seed=7)
+    assert s.read("ingest_log").count() == 0
+    again = store.scrape_run(s, t, n=20, seed=3).first()
+    assert again.jobs_inserted == 20 and again.total_in_db == 25
+    assert store.scrape_run(s, t, n=20, seed=3).first().jobs_inserted == 0
+
+
+def test_an_emptied_store_is_seeded_again(spark, odd):
+    s, t = _store(spark, odd), Tables(spark, odd)
+    assert store.seed_if_empty(s, t, n=20, seed=3).first() == (False, t.job_posts.count())
+    store.scrape_run(s, t, n=20, seed=3)
+    s.commit({"job_posts": (t.job_posts.limit(0), "replace")})
+    assert store.seed_if_empty(s, t, n=20, seed=3).first() == (True, 20)
+    assert s.read("job_posts").select("job_id").distinct().count() == 20
+    assert s.read("job_skills").join(s.read("job_posts"), "job_id", "left_anti").count() == 0
+    fresh = trends.weekly_skill_trends(s.read("job_posts"), s.read("job_skills"))
+    assert fresh.exceptAll(s.read("skill_trends")).count() == 0
+
+
+def test_a_crash_while_publishing_leaves_the_store_readable(spark, odd, monkeypatch):
+    s = _store(spark, odd)
+    before = s.read("chat_log").count()
+
+    def crash(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store.PostingStore, "_rename", crash)
+        with pytest.raises(KeyboardInterrupt):
+            s.commit({"chat_log": (_turn(spark, -1), "append")})
+    assert s.read("chat_log").count() == before
+    s.commit({"chat_log": (_turn(spark, -2), "append")})
+    assert s.read("chat_log").count() == before + 1
+
+
+def test_a_job_that_reads_a_table_twice_notices_a_change_in_between(spark, odd):
+    a = _store(spark, odd)
+    b = store.PostingStore(spark, a.root)
+    a.read("chat_log")
+    b.commit({"chat_log": (_turn(spark, -1), "append")})
+    a.read("chat_log")
+    with pytest.raises(store.StoreChanged):
+        a.commit({"chat_log": (_turn(spark, -2), "append")})

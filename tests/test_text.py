@@ -5,8 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from hirelens.functions.salary import parse_salary
-from hirelens.functions.text import normalize_city, title_case
-from hirelens.operators import enrich
+from hirelens.functions.text import title_case, with_city_norm
+from hirelens.operators import enrich, quality
 from hirelens.sources.tables import read_table
 
 CATALOG = [
@@ -69,6 +69,20 @@ def test_extract_skills_matches_brute_force_on_odd_rows(spark, odd):
         assert sorted(found.get(r["job_id"], [])) == _brute_force(r["description"], cat_rows), r["job_id"]
 
 
+def test_a_catalog_of_any_size_is_looked_up(spark):
+    # made-up skills and texts for the test
+    many = [(i, f"skill {i}", "tool", [f"word{i}", f"two words{i}", f"sign{i}++"]) for i in range(30_000)]
+    catalog = spark.createDataFrame(many, _catalog(spark).schema)
+    texts = ["word7 word70x two words29999, sign5++ sign6++7 two words8x", "none", None]
+    posts = spark.createDataFrame(list(enumerate(texts)), "job_id long, description string")
+    got = [(r.job_id, r.skill) for r in enrich.extract_skills(posts, catalog).orderBy("ordinal").collect()]
+    assert got == [(0, "skill 5"), (0, "skill 7"), (0, "skill 29999")]
+    mentions = spark.createDataFrame([(1, "skill 3", None), (1, " Skill 4", "soft"), (2, "skill 5", "tool")], "job_id long, skill string, category string")
+    assert {tuple(r) for r in quality.category_backfill(mentions, catalog).collect()} == {
+        (1, "skill 3", None, "tool"), (1, " Skill 4", "soft", "technical")}
+    assert [tuple(r) for r in quality.unknown_skills(mentions, catalog).collect()] == [(" Skill 4", 1, 1, "skill 4")]
+
+
 def test_parse_salary_cases(spark):
     # made-up salary texts for the test
     cases = [
@@ -89,8 +103,9 @@ def test_title_case_and_city_aliases(spark):
                "New Delhi": "Delhi", "Delhi/Ncr": "Delhi NCR"}
     inputs = ["\tbengaluru \n", "GURGAON", "delhi ncr", "new delhi", "hubli-dharwad", None, "", "delhi/ncr",
               "Work From Home", "1st avenue"]
-    df = spark.createDataFrame([(x,) for x in inputs], "c string")
-    got = [r[0] for r in df.select(normalize_city("c", aliases)).collect()]
+    df = spark.createDataFrame(list(enumerate(inputs)), "i int, city string")
+    known = spark.createDataFrame(list(aliases.items()), "alias string, city string")
+    got = [r.city_norm for r in with_city_norm(df, known).orderBy("i").collect()]
     assert got == ["Bangalore", "Gurugram", "Delhi NCR", "Delhi", "Hubli-Dharwad", "", "", "Delhi NCR",
                    "Work From Home", "1St Avenue"]
     assert [r[0] for r in df.select(title_case(F.lit("o'neil mcdonald"))).limit(1).collect()] == ["O'Neil Mcdonald"]
