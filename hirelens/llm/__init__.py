@@ -2,7 +2,8 @@
 
 Each module holds one operator: ``near_copies``, ``benchmark_overlap``,
 ``language_model``, ``language_id``, ``toxicity``, ``token_counts``,
-``vector_search``, ``license_scan``, ``line_templates`` and ``source_mix``.
+``vector_search``, ``license_scan``, ``line_templates``, ``source_mix``,
+``spelling_variants``, ``byte_bpe`` and ``phrase_mining``.
 """
 
 import hirelens
