@@ -101,7 +101,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         .withColumn("matches", F.col("matches") & (F.array_intersect("distinct", within)[0] == F.col("prefix")))
         .withColumn("places", F.when(F.col("matches") & fits, F.transform(places, lambda i: (i + F.col("start")).cast("long"))))
     )
-    some = F.size("places") > 0
+    some = F.coalesce(F.size("places") > 0, F.lit(False))
+    # A phrase's words mean little unless they stand in a row: "mit" is also a German word.
+    matches = F.col("matches") & (~F.col("in_a_row") | some)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     return (
         matched.groupBy("row", "doc_id", "n_words")
@@ -110,8 +112,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             F.min(F.when(some, F.array_min("places"))).alias("first_word"),
             F.max(F.when(some, F.array_max("places"))).alias("last_word"),
             joined(F.collect_set(F.when(some, F.col("label")))).alias("phrase_labels"),
-            joined(F.collect_set(F.when(F.col("matches"), F.col("label")))).alias("labels"),
-            F.coalesce(F.max(F.when(F.col("matches"), F.col("shared") / F.size("distinct"))), F.lit(0.0)).alias("score"),
+            joined(F.collect_set(F.when(matches, F.col("label")))).alias("labels"),
+            F.coalesce(F.max(F.when(matches, F.col("shared") / F.size("distinct"))), F.lit(0.0)).alias("score"),
         )
         .drop("row")
     )

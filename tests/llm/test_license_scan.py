@@ -57,3 +57,10 @@ def test_templates_match_wherever_they_start(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()}
     assert got == {i: sliding(t) for i, t in enumerate(texts)}
+
+
+def test_a_phrases_words_count_only_in_a_row(spark):
+    # made-up: a German text near a notice of another license
+    text = "wir arbeiten mit dem code under the apache license version 2 0 you may not use this file except in compliance"
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.phrase_labels, row.labels) == ("apache-2", "apache-2")
