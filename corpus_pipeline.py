@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that recur across documents, but where they first stand."""
-    return line_templates.drop_recurring_lines(docs)
+    """Drop lines that recur across documents, but where they first stand; copies stay whole for the next stage."""
+    return line_templates.drop_recurring_lines(docs, leave_copies=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
