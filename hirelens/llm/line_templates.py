@@ -38,6 +38,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", F.trim("line"))
+        .withColumn("size", F.octet_length("line"))
         .withColumn("words", words)
         .where(~short | F.col("line").rlike(r"\p{L}"))
         .withColumn("line", F.when(short, F.col("line")).otherwise(masked(F.col("line"))))
@@ -57,7 +58,8 @@ def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     mixed = kinds.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("seen").alias("seen"), F.any_value("needed").alias("needed"))
     mixed = mixed.where("kinds > 1 and seen >= needed").select("leaf")
     words = pin(
-        _lines(docs).join(mixed, "leaf").groupBy("leaf", "whole").agg(F.any_value("line").alias("line"))
+        # once for each different line, so that a very common one doesn't gather in one task
+        _lines(docs).groupBy("leaf", "whole").agg(F.any_value("line").alias("line")).join(mixed, "leaf")
         .select(F.col("leaf").alias("node"), "whole", F.posexplode(F.split("line", " ")).alias("place", "word"))
         .where(F.col("place") >= DEPTH)  # the words before are the same in all lines of a leaf
     )
@@ -82,7 +84,17 @@ def _generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
         words = pin(words.join(left, ["node", "whole"]).select(F.col("child").alias("node"), "whole", "place", "word"))
 
 
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+def _copies(docs: DataFrame, repeated: DataFrame, share: float) -> DataFrame:
+    """Texts (``copy``) that have at least ``share`` of their own bytes, and of another text's, in lines kept there."""
+    lines = repeated.groupBy("copy", "keeper").agg(F.collect_set(F.struct("at", "size")).alias("lines"))
+    lines = lines.select("copy", "keeper", F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["size"]).alias("shared"))
+    sizes = docs.select(F.xxhash64("text").alias("copy"), F.octet_length("text").alias("size")).distinct()
+    both = lines.join(sizes, "copy").where(F.col("shared") >= share * F.col("size")).drop("size")
+    both = both.join(sizes.withColumnRenamed("copy", "keeper"), "keeper").where(F.col("shared") >= share * F.col("size"))
+    return both.select("copy").distinct()
+
+
+def drop_recurring_lines(docs: DataFrame, leave_copies: float | None = None) -> DataFrame:
     """The rows of ``docs`` without the lines whose template recurs in enough different texts.
 
     Enough is six for lines of one to three words, one less for every four words more, and two from 16 words on.
@@ -90,9 +102,13 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     The text of the smallest ``doc_id`` keeps such a line, and so do exact copies of that text, so no passage is
     lost altogether.  All columns are kept; ``n_chars``, if there is one, follows the new text.  Null and empty
     texts stay as they are, and a text can become empty.  Only DataFrame operations are used.
+
+    With ``leave_copies``, a text whose recurring lines are those of one other text, for at least this share of
+    both, is left whole.  It is a copy rather than a text with common lines; a later search for near copies can then
+    recognise and drop it, where it would otherwise leave a few remaining lines behind.
     """
-    lines = pin(_lines(docs).select("doc_id", "copy", "at", "needed", "leaf", "whole"))
-    named = lines.join(_generalised(docs, lines), "whole", "left").select("doc_id", "copy", "at", "needed", F.coalesce("template", "whole").alias("template"))
+    lines = pin(_lines(docs).select("doc_id", "copy", "at", "size", "needed", "leaf", "whole"))
+    named = lines.join(_generalised(docs, lines), "whole", "left").select("doc_id", "copy", "at", "size", "needed", F.coalesce("template", "whole").alias("template"))
     named = pin(named)
     texts = named.groupBy("template", "copy").agg(F.min("doc_id").alias("doc_id"), F.any_value("needed").alias("needed"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy"))["copy"]
@@ -100,11 +116,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
         texts.groupBy("template").agg(F.count(F.lit(1)).alias("texts"), F.any_value("needed").alias("needed"), first.alias("keeper"))
         .where("texts >= needed").select("template", "keeper")
     )
-    dropped = (
-        named.join(recurring, "template").where("copy != keeper")
-        .groupBy("copy").agg(F.collect_set("at").alias("_dropped"))
-        .withColumnRenamed("copy", "_copy")
-    )
+    repeated = named.join(recurring, "template").where("copy != keeper")
+    if leave_copies is not None:
+        repeated = repeated.join(_copies(docs, repeated, leave_copies), "copy", "left_anti")
+    dropped = repeated.groupBy("copy").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("copy", "_copy")
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_dropped", at))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     out = docs.join(dropped, F.xxhash64(docs["text"]) == F.col("_copy"), "left").withColumn("text", text)
