@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.textbytes import text_slices
 
-#: Words as the rank files expect them: contractions, letters, digits, other signs, and white space.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words as the rank files expect them: letters, digits, contractions, other signs, and white space.
+WORD = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text that a task encodes at once, in bytes; it bounds memory and has no effect on results.
 AT_ONCE = 4 << 20
 #: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: Each step merges one pair in every word that still has one: the leftmost of least rank.
 _MERGE = """
@@ -47,9 +47,9 @@ WITH RECURSIVE state(word, place, token, next, step) AS (
 SELECT word, list(token ORDER BY place) AS tokens
 FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step) GROUP BY word ORDER BY word
 """
-#: Bytes from which a word counts as long.  Every step of the query reads all tokens of a word, so unbroken runs of
-#: many thousand letters would take it far too long; those are merged one by one with a heap.
-LONG = 500
+#: Bytes from which a word counts as long.  The query takes a step for each merge of its longest word, so
+#: unbroken runs of many letters would hold up all others; they are merged one by one with a heap.
+LONG = 40
 
 
 class Codec:
@@ -57,25 +57,31 @@ class Codec:
 
     def __init__(self, lines: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines()) if a}
-        rows = [
-            (self.ranks[t[:i]], self.ranks[t[i:]], rank)
-            for t, rank in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks
-        ]
-        first, second, merged = (np.array([r[i] for r in rows], np.int32) for i in range(3))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", token=np.array(list(self.ranks.values()), np.int32), bytes=[t.hex() for t in self.ranks])
         self.byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.word = regex.compile(WORD)
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], int] = {}
 
+    def _list_merges(self) -> None:
+        """The table of merges; only encoding needs it."""
+        rows = [
+            (self.ranks[t[:i]], self.ranks[t[i:]], rank)
+            for t, rank in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks
+        ]
+        first, second, merged = (np.array([r[i] for r in rows], np.int32) for i in range(3))
+        self._table("merges", first=first, second=second, merged=merged)
+        self.pairs = {(a, b): rank for a, b, rank in rows}
+
     def _table(self, name: str, **columns) -> None:
         rows = pa.table(columns)
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM rows")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The tokens of each text; null and empty ones have none."""
+        if not self.pairs:
+            self._list_merges()
         split = [self.word.findall(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -108,8 +114,6 @@ class Codec:
 
     def _merge_long(self, letters: bytes) -> bytes:
         """The tokens of one long word: pairs wait in a heap by rank and place, and outdated ones are passed over."""
-        if not self.pairs:
-            self.pairs.update(((a, b), merged) for a, b, merged in self.db.sql("FROM merges").fetchall())
         token = self.byte[np.frombuffer(letters, np.uint8)].tolist()
         before, after = list(range(-1, len(token) - 1)), [*range(1, len(token)), -1]
 
