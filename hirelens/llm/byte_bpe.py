@@ -14,6 +14,8 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -28,7 +30,7 @@ from hirelens.llm.textbytes import text_slices
 WORD = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text that a task encodes at once, in bytes; it bounds memory and has no effect on results.
 AT_ONCE = 4 << 20
-#: Words whose tokens a task remembers before it starts afresh.
+#: Words whose tokens a task remembers before it forgets all but the first fifth, which holds most of the common ones.
 REMEMBERED = 500_000
 
 #: Each step merges one pair in every word that still has one: the leftmost of least rank.
@@ -84,7 +86,7 @@ class Codec:
             self._list_merges()
         split = [self.word.findall(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 5))
         self._learn({word for words in split for word in words if word not in self.known})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
@@ -147,6 +149,12 @@ class Codec:
         return [bytes.fromhex(found.get(i, "")) for i in range(len(tokens))]
 
 
+@lru_cache(maxsize=1)
+def _codec(lines: bytes) -> Codec:
+    """The tables of a rank file with the words met so far, kept for the next tasks of the same Python worker."""
+    return Codec(lines)
+
+
 def _file(ranks: str | None) -> bytes:
     with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         return f.read()
@@ -162,7 +170,7 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     lines = _file(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(lines)
+        codec = _codec(lines)
         for batch in batches:
             for part in text_slices(batch, most=AT_ONCE):
                 tokens = codec.encode(part.column("text").to_pylist())
@@ -178,7 +186,7 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     lines = _file(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(lines)
+        codec = _codec(lines)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
