@@ -29,9 +29,9 @@ from hirelens.llm.textbytes import text_slices
 #: Words as the rank files expect them: letters, digits, contractions, other signs, and white space.
 WORD = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text that a task encodes at once, in bytes; it bounds memory and has no effect on results.
-AT_ONCE = 4 << 20
+AT_ONCE = 2 << 20
 #: Words whose tokens a task remembers before it forgets all but the first fifth, which holds most of the common ones.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: Each step merges one pair in every word that still has one: the leftmost of least rank.
 _MERGE = """
@@ -111,6 +111,7 @@ class Codec:
         token = self.byte[np.frombuffer(b"".join(letters for _, letters in words), np.uint8)]
         self._table("letters", word=number, place=place, token=token, next=np.where(last, -1, place + 1).astype(np.int32))
         merged = self.db.sql(_MERGE).to_arrow_table().column("tokens").combine_chunks()
+        self.db.execute("DROP TABLE letters")
         tokens, ends = merged.flatten().to_numpy().astype(np.int32).tobytes(), 4 * merged.offsets.to_numpy()
         self.known.update((word, tokens[ends[i] : ends[i + 1]]) for i, (word, _) in enumerate(words))
 
