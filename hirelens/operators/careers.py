@@ -1,7 +1,9 @@
-"""What skills are worth, and which ones a change of role asks for."""
+"""What skills are worth, which ones a change of role asks for, and in which order to learn them."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from hirelens.functions.exact import HALF_UP, mid_hundredths2, percent
 from hirelens.functions.ranking import top_k_per_group
 from hirelens.functions.roles import classify_columns, profile_entries
 from hirelens.operators.related import skills_by_posting
-from hirelens.sources.tables import Tables
+from hirelens.sources.tables import Tables, collect_catalog, pin
 
 
-def _with_profile(posts: DataFrame, role_profiles: DataFrame) -> DataFrame:
+def with_profile(posts: DataFrame, role_profiles: DataFrame) -> DataFrame:
+    """``posts`` with ``profile``, the role profile that their title belongs to."""
     return posts.withColumn("profile", classify_columns("title", profile_entries(role_profiles))[0])
 
 
@@ -23,7 +26,7 @@ def skill_pay_premium(posts: DataFrame, skills: DataFrame, role_profiles: DataFr
     skill.  Groups in which all or none ask for it say nothing about a skill and are left out.
     """
     group = ["profile", "experience"]
-    paid = _with_profile(posts, role_profiles).withColumn("h2", mid_hundredths2()).where("h2 is not null")
+    paid = with_profile(posts, role_profiles).withColumn("h2", mid_hundredths2()).where("h2 is not null")
     sums = [F.count(F.lit(1)).alias("n"), F.sum("h2").alias("pay")]
     with_skill = skills_by_posting(paid, skills, *group, "h2").withColumn("skill", F.explode("skills"))
     per_skill = with_skill.groupBy(*group, "skill").agg(*sums)
@@ -51,7 +54,7 @@ def career_moves(posts: DataFrame, skills: DataFrame, role_profiles: DataFrame,
     Shares of two roles are compared as fractions over their common denominator, so rounding decides
     no rank.  Postings are counted per role and skill first; only those counts meet other roles.
     """
-    placed = _with_profile(posts, role_profiles)
+    placed = with_profile(posts, role_profiles)
     sizes = placed.groupBy("profile").agg(F.count(F.lit(1)).cast("decimal(18,0)").alias("of"))
     sizes = sizes.where("profile is not null").agg(F.map_from_entries(F.collect_list(F.struct("profile", "of")))).scalar()
     asked = skills_by_posting(placed, skills, "profile").withColumn("skill", F.explode("skills"))
@@ -77,6 +80,44 @@ def career_moves(posts: DataFrame, skills: DataFrame, role_profiles: DataFrame,
     )
 
 
+def learning_path(posts: DataFrame, skills: DataFrame, role_profiles: DataFrame, steps: int = 10, min_share: float = 0.5) -> DataFrame:
+    """For each role, the skills to learn after its core skills, each the one that brings most further postings within reach.
+
+    A posting is within reach of who knows at least ``min_share`` of its skills.  Postings of a role with the
+    same skills are counted once and together.  Each step is one aggregation over those counts for all roles;
+    only the skill chosen for each role comes back, so the path has at most ``steps`` rows a role.
+    """
+    spark = posts.sparkSession
+    known: dict[str, list[str]] = {}
+    for r in collect_catalog(role_profiles.select("profile", "core")):
+        known.setdefault(r["profile"], []).extend(s for s in r["core"] if s is not None)
+    placed = skills_by_posting(with_profile(posts, role_profiles), skills, "profile").where("profile is not null")
+    needed = F.ceil(F.lit(Decimal(str(min_share))) * F.size("skills")).cast("int")
+    sets = pin(placed.groupBy("profile", "skills").agg(F.count(F.lit(1)).alias("n")).withColumn("needed", needed))
+
+    def lacking() -> DataFrame:
+        """Skill sets with those that the learner of their role doesn't know yet, and how many of these are ``missing`` for reach."""
+        learners = spark.createDataFrame(list(known.items()), "profile string, known array<string>")
+        unknown = sets.join(F.broadcast(learners), "profile").withColumn("unknown", F.array_except("skills", "known"))
+        return unknown.withColumn("missing", F.col("needed") - F.size("skills") + F.size("unknown"))
+
+    reached = F.coalesce(F.sum(F.when(F.col("missing") <= 0, F.col("n"))), F.lit(0))
+    start = lacking().groupBy("profile").agg(reached.alias("reached"), F.sum("n").alias("postings")).collect()
+    within, postings = {r.profile: r.reached for r in start}, {r.profile: r.postings for r in start}
+    path = []
+    for step in range(1, steps + 1):
+        gains = lacking().where("missing = 1").select("profile", "n", F.explode("unknown").alias("skill"))
+        gains = gains.groupBy("profile", "skill").agg(F.sum("n").alias("gained"))
+        chosen = gains.groupBy("profile").agg(F.min(F.struct((-F.col("gained")).alias("less"), "skill")).alias("best")).collect()
+        if not chosen:
+            break
+        for role, (less, skill) in chosen:
+            known[role].append(skill)
+            within[role] -= less
+            path.append((role, step, skill, -less, within[role], postings[role]))
+    return spark.createDataFrame(path, "role string, step int, skill string, gained long, within_reach long, postings long")
+
+
 def run_skill_pay_premium(spark, root, min_postings=3):
     t = Tables(spark, root)
     return skill_pay_premium(t.job_posts, t.job_skills, t.role_profiles, min_postings)
@@ -85,3 +126,8 @@ def run_skill_pay_premium(spark, root, min_postings=3):
 def run_career_moves(spark, root, limit=10):
     t = Tables(spark, root)
     return career_moves(t.job_posts, t.job_skills, t.role_profiles, limit)
+
+
+def run_learning_path(spark, root, steps=10, min_share=0.5):
+    t = Tables(spark, root)
+    return learning_path(t.job_posts, t.job_skills, t.role_profiles, steps, min_share)
