@@ -328,7 +328,7 @@ def salary_bracket_by_experience(posts: DataFrame) -> DataFrame:
 _PERCENTILES = (25, 50, 75, 90)
 
 
-def _positional_percentiles(mids: DataFrame, group: list[str]) -> DataFrame:
+def positional_percentiles(mids: DataFrame, group: list[str]) -> DataFrame:
     """Percentiles by the positional rule over ``mid``, per ``group``.
 
     Values are first counted per distinct midpoint, so the ordered window
@@ -355,7 +355,7 @@ def _positional_percentiles(mids: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _salaried_mids(posts: DataFrame, *cols: str) -> DataFrame:
+def salaried_mids(posts: DataFrame, *cols: str) -> DataFrame:
     return posts.where(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()).select(
         *cols, mid_decimal().alias("mid")
     )
@@ -363,18 +363,18 @@ def _salaried_mids(posts: DataFrame, *cols: str) -> DataFrame:
 
 def salary_percentiles(posts: DataFrame, role_title: str | None = None) -> DataFrame:
     """p25, p50, p75, p90, min, max and count of salaried midpoints (one row, also when empty)."""
-    return _positional_percentiles(_salaried_mids(filter_role(posts, role_title)), [])
+    return positional_percentiles(salaried_mids(filter_role(posts, role_title)), [])
 
 
 def salary_percentiles_per_title(posts: DataFrame) -> DataFrame:
     """The positional percentiles of every exact title with salaried postings."""
-    return _positional_percentiles(_salaried_mids(posts, "title"), ["title"])
+    return positional_percentiles(salaried_mids(posts, "title"), ["title"])
 
 
 def salary_percentiles_per_company(posts: DataFrame) -> DataFrame:
     """The positional percentiles of every named employer (not NULL or '') with salaried postings."""
     named = posts.where(F.col("company").isNotNull() & (F.col("company") != ""))
-    return _positional_percentiles(_salaried_mids(named, "company"), ["company"])
+    return positional_percentiles(salaried_mids(named, "company"), ["company"])
 
 
 def salary_by_title(
