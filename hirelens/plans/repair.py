@@ -59,7 +59,10 @@ def repair_store(store: PostingStore, catalog: DataFrame) -> DataFrame:
     added = quality.skills_backfill(posts, mentions, catalog).select("job_id", "skill")
     mentions = pin(with_category(mentions.unionByName(added), catalog))
     changes = {"job_posts": (posts, "replace"), "job_skills": (mentions, "replace")}
-    store.commit(changes | rollup_changes(store, posts, mentions, merge=False))
+    every_post, every_mention = posts, mentions
+    if store.state()["tables"].get("archived_posts"):
+        every_post, every_mention = posts.unionByName(store.read("archived_posts")), mentions.unionByName(store.read("archived_skills"))
+    store.commit(changes | rollup_changes(store, every_post, every_mention, merge=False))
     merged = moved.groupBy(F.col("kept_job_id").alias("job_id")).agg(F.count(F.lit(1)).alias("merged"))
     skills = mentions.groupBy("job_id").agg(F.array_sort(F.collect_set("skill")).alias("skills"))
     return posts.join(merged, "job_id", "left").join(skills, "job_id", "left").select(

@@ -16,6 +16,9 @@ newest state, so several store objects can share a root.
 Tables that are amended little by little (weekly rollups, chat histories) consist of slices,
 such as weeks.  A change can replace just the slices that it touches: its folder holds their
 rows, and the state notes that these slices no longer count in the folders before.
+
+Old postings can move to an archive (``archive``).  Jobs that need all history, such as
+duplicate checks and rollups, read both through ``with_archive``.
 """
 
 from __future__ import annotations
@@ -107,6 +110,10 @@ EXTRA_SCHEMAS = {
     ),
 }
 
+#: Tables whose old rows can move to an archive, and the archive's name.
+ARCHIVES = {"job_posts": "archived_posts", "job_skills": "archived_skills"}
+EXTRA_SCHEMAS |= {archive: SCHEMAS[name] for name, archive in ARCHIVES.items()}
+
 #: Tables that consist of slices, and the value that names a row's slice.
 SLICES = {
     "skill_trends": "week",
@@ -282,6 +289,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return pin(df)
 
 
+def with_archive(store: PostingStore, name: str) -> DataFrame:
+    """All rows that a table has held: those in the store and those moved to its archive."""
+    rows = store.read(name)
+    if not store.state()["tables"].get(ARCHIVES[name]):
+        return rows
+    return rows.unionByName(store.read(ARCHIVES[name]))
+
+
 def new_rejects(store: PostingStore, checked: DataFrame) -> DataFrame:
     """Quarantine rows for the invalid ones of ``checked`` that aren't in quarantine yet."""
     low, high = checked.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
@@ -309,7 +324,7 @@ def ingest_changes(store: PostingStore, raw: DataFrame, catalog: DataFrame, anew
     low, high = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
     seen = store.read("ingest_log").select("ingest_seq").where(F.col("ingest_seq").between(F.lit(low), F.lit(high)))
     fresh = _checkpointed(raw if anew else raw.join(seen, "ingest_seq", "left_anti"))
-    out = _checkpointed(ingest.ingest_outcomes(fresh, store.read("job_posts")))
+    out = _checkpointed(ingest.ingest_outcomes(fresh, with_archive(store, "job_posts")))
     log = out.join(fresh.select("ingest_seq", "batch_id"), "ingest_seq")
     quarantine = new_rejects(store, ingest.validated(fresh))
     posts = ingest.new_postings(fresh, out)
@@ -336,8 +351,8 @@ def with_rollups(store: PostingStore, changes: dict) -> dict:
     """Ingest changes together with the rollups of the weeks that their new postings fall in."""
     posts, skills = changes["job_posts"][0], changes["job_skills"][0]
     days = [r[0] for r in posts.select("posted_date").where("posted_date is not null").distinct().collect()]
-    every_post = store.read("job_posts").unionByName(posts)
-    every_skill = store.read("job_skills").unionByName(skills)
+    every_post = with_archive(store, "job_posts").unionByName(posts)
+    every_skill = with_archive(store, "job_skills").unionByName(skills)
     return changes | rollup_changes(store, every_post, every_skill, days=days)
 
 
@@ -385,7 +400,7 @@ def refresh_rollups(store: PostingStore, merge: bool = True) -> DataFrame:
 
     Returns the skill rollup as published.
     """
-    store.commit(rollup_changes(store, store.read("job_posts"), store.read("job_skills"), merge=merge))
+    store.commit(rollup_changes(store, with_archive(store, "job_posts"), with_archive(store, "job_skills"), merge=merge))
     return store.read("skill_trends")
 
 
@@ -397,7 +412,7 @@ def replace_postings(store: PostingStore, posts: DataFrame, skills: DataFrame) -
 def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0, as_of=STORE_AS_OF) -> DataFrame:
     """Replace postings and mentions with ``n`` generated ones and rebuild every rollup from scratch, as one change.
 
-    The store also forgets which arrivals it has seen, so that they are inserted again when they come back.
+    The store also forgets its archive and which arrivals it has seen, so that they are inserted again when they come back.
     """
     gen = generate.generate_postings(
         store.spark, catalogs.role_profiles, catalogs.experience_levels, catalogs.name_lists, n, seed, as_of
@@ -413,6 +428,8 @@ def reseed(store: PostingStore, catalogs: Tables, n: int = 1000, seed: int = 0,
     )
     forgotten = store.spark.createDataFrame([], EXTRA_SCHEMAS["ingest_log"])
     changes = {"job_posts": (posts, "replace"), "job_skills": (mentions, "replace"), "ingest_log": (forgotten, "replace")}
+    if store.state()["tables"].get("archived_posts"):
+        changes |= {archive: (store.spark.createDataFrame([], EXTRA_SCHEMAS[archive]), "replace") for archive in ARCHIVES.values()}
     store.commit(changes | rollup_changes(store, posts, mentions, merge=False))
     return _report(store, n)
 
@@ -468,8 +485,8 @@ def daily_refresh(store: PostingStore, catalogs: Tables, n: int = 200, seed: int
     """Scrape a small batch and bring every rollup up to date, published as one change; one row with the refresh time."""
     raw, name = _generated(store, catalogs, n, seed, as_of)
     out, changes = ingest_changes(store, raw, catalogs.skill_catalog)
-    posts = store.read("job_posts").unionByName(changes["job_posts"][0])
-    skills = store.read("job_skills").unionByName(changes["job_skills"][0])
+    posts = with_archive(store, "job_posts").unionByName(changes["job_posts"][0])
+    skills = with_archive(store, "job_skills").unionByName(changes["job_skills"][0])
     store.commit(changes | rollup_changes(store, posts, skills), batch=name, size=n)
     trend_rows = store.read("skill_trends").count()
     stamp = store.read("refresh_log").agg(F.max("refreshed_at")).first()[0]
@@ -485,7 +502,7 @@ def seed_if_empty(store: PostingStore, catalogs: Tables, n: int = 1000, seed: in
 
     An emptied store takes the generated postings even if it held the same ones before.
     """
-    seeded = store.read("job_posts").isEmpty()
+    seeded = with_archive(store, "job_posts").isEmpty()
     if seeded:
         raw, name = _generated(store, catalogs, n, seed, as_of)
         store.commit(ingest_changes(store, raw, catalogs.skill_catalog, anew=True)[1], batch=name, size=n)
@@ -566,7 +583,7 @@ def fix_categories(store: PostingStore, catalog: DataFrame) -> DataFrame:
 
 @job
 def upsert_skill_trends(store: PostingStore) -> DataFrame:
-    merged = trends.upsert_skill_trends(store.read("skill_trends"), store.read("job_posts"), store.read("job_skills"))
+    merged = trends.upsert_skill_trends(store.read("skill_trends"), with_archive(store, "job_posts"), with_archive(store, "job_skills"))
     store.commit({"skill_trends": (merged, "replace")})
     return store.read("skill_trends")
 
@@ -582,10 +599,37 @@ def append_chat_turns(store: PostingStore, chat_asks: DataFrame, replies: DataFr
 @job
 def record_versions(store: PostingStore, raw: DataFrame) -> DataFrame:
     """Write the change history of all postings, stored and incoming, as a table; returns it."""
-    store.commit({"posting_versions": (reposts.posting_versions(store.read("job_posts"), raw), "replace")})
+    store.commit({"posting_versions": (reposts.posting_versions(with_archive(store, "job_posts"), raw), "replace")})
     return store.read("posting_versions")
 
 
+@job
+def archive(store: PostingStore, keep_days: int = 168, as_of=STORE_AS_OF) -> DataFrame:
+    """Move postings dated more than ``keep_days`` before ``as_of`` to the archive, with their mentions, as one change.
+
+    Undated postings and mentions without a posting stay.  Rollups and duplicate checks go on as if nothing had
+    moved.  Returns each moved posting with its number of mentions; a run that finds none changes nothing.
+    """
+    posts, skills = store.read("job_posts"), store.read("job_skills")
+    old = F.col("posted_date") < F.lit(as_date(as_of) - _dt.timedelta(keep_days))
+    ids = posts.where(old).select("job_id")
+    mentions = skills.join(ids, "job_id", "left_semi").groupBy("job_id").agg(F.count(F.lit(1)).alias("mentions"))
+    moved = _checkpointed(
+        posts.where(old).select("job_id", "posted_date").join(mentions, "job_id", "left").fillna(0, ["mentions"])
+    )
+    if not moved.isEmpty():
+        ids = moved.select("job_id")
+        store.commit(
+            {
+                "archived_posts": (posts.where(old), "append"),
+                "archived_skills": (skills.join(ids, "job_id", "left_semi"), "append"),
+                "job_posts": (posts.where(~old | old.isNull()), "replace"),
+                "job_skills": (skills.join(ids, "job_id", "left_anti"), "replace"),
+            }
+        )
+    return moved
+
+
 # ------------------------------------------------------------------ runners
 # Each runner opens a fresh store over the given tables in the shared work
 # folder, runs the job there and returns what it reports.
@@ -656,3 +700,7 @@ def run_posting_versions(spark, root):
 
 def run_compact_store(spark, root):
     return compact(_fresh_store(spark, root, "compact"))
+
+
+def run_archive_store(spark, root, keep_days=168, as_of=STORE_AS_OF):
+    return archive(_fresh_store(spark, root, "archive"), keep_days, as_of)
