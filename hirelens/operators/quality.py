@@ -40,7 +40,8 @@ def column_null_profile(posts: DataFrame) -> DataFrame:
     """Per column: NULLs, blank texts and distinct non-NULL values.
 
     One scan turns every row into (column, value) cells, values as exact
-    text (decimals, dates and timestamps keep their full value), counts the
+    text (decimals, dates and timestamps keep their full value; long texts
+    are told apart by their SHA-256 digest and not shuffled), counts the
     cells per distinct (column, value) with map-side partial aggregation,
     then folds those counts per column: two shuffles for all columns.
     """
@@ -48,10 +49,11 @@ def column_null_profile(posts: DataFrame) -> DataFrame:
     for field in posts.schema.fields:
         c = F.col(field.name)
         is_text = isinstance(field.dataType, T.StringType)
+        value = c.cast("string")
         cells.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                c.cast("string").alias("v"),
+                (F.when(F.length(c) >= 64, F.sha2(c, 256)).otherwise(value) if is_text else value).alias("v"),
                 (is_blank(c) if is_text else F.lit(False)).alias("blank"),
             )
         )
