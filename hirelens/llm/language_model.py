@@ -32,8 +32,9 @@ MU = 1000.0
 BITS_EACH, PROBES = 14, 9
 #: Corpus text behind one segment of the model, and the most bytes of model in one broadcast.
 SEGMENT_TEXT, BLOCK_BYTES = 16 << 20, 48 << 20
-#: Words that a task gathers before it passes their counts on.
-FLUSH_WORDS = 4_000_000
+#: Text in bytes and pairs that a task looks at together, and words whose counts it gathers before it passes them on;
+#: they bound memory and have no effect on results.
+TEXT_AT_ONCE, KEYS_AT_ONCE, FLUSH_WORDS = 2 << 20, 1 << 18, 4_000_000
 
 _END, _START = (mix(np.array([x], U))[0] for x in (1, 2))
 
@@ -67,33 +68,35 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
 
 
 def _gather(cut: int):
-    """Word and pair counts of a partition, packed by segment."""
+    """Word and pair counts of a partition, packed by segment; one segment at a time is merged and passed on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(1, 1 << cut, dtype=U) << U(64 - cut) if cut else np.empty(0, U)
         held, size = [], 0
 
-        def flush() -> pa.RecordBatch:
-            edges = np.arange(1, 1 << cut, dtype=U) << U(64 - cut) if cut else np.empty(0, U)
-            columns = []
-            for kind in range(2):
-                keys, counts = _summed(np.concatenate([h[kind] for h in held]))
-                limits = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                for values in (keys, counts):
-                    columns.append(pa.array([values[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary()))
+        def cut_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, counts = _summed(keys)
+            return keys, counts, np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for segment in range(1 << cut):
+                columns = [pa.array([segment])]
+                for kind in range(2):
+                    parts = [(keys[at[segment] : at[segment + 1]], counts[at[segment] : at[segment + 1]]) for keys, counts, at in (h[kind] for h in held)]
+                    columns += [pa.array([x.tobytes()], pa.binary()) for x in _summed(*map(np.concatenate, zip(*parts)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["segment", "words", "word_counts", "pairs", "pair_counts"])
             held.clear()
-            names = ["words", "word_counts", "pairs", "pair_counts"]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << cut)), *columns], names=["segment", *names])
 
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=TEXT_AT_ONCE):
                 words, starts = _word_stream(part.column("text"))
-                held.append((words, _pairs(words, starts, cut)))
+                held.append((cut_up(words), cut_up(_pairs(words, starts, cut))))
                 size += len(words)
                 if size >= FLUSH_WORDS:
-                    yield flush()
+                    yield from flush()
                     size = 0
         if held:
-            yield flush()
+            yield from flush()
 
     return run
 
@@ -110,15 +113,16 @@ def _filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     size = max(64, (sum(map(len, levels)) * BITS_EACH + 63) // 64 * 64)
     bits = np.zeros(size, bool)
     for level, keys in enumerate(levels):
-        start, step = _entries(keys, level)
-        for i in range(PROBES):
-            bits[((start + U(i) * step) % U(size)).astype(np.int64)] = True
+        for at in range(0, len(keys), KEYS_AT_ONCE):
+            start, step = _entries(keys[at : at + KEYS_AT_ONCE], level)
+            for i in range(PROBES):
+                bits[((start + U(i) * step) % U(size)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little")
 
 
 def _merged(rows: pa.Table) -> pa.Table:
     """One segment of the model from the counts of all partitions."""
-    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in rows.column(name)])
+    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)])
     words, word_counts = _summed(read("words", U), read("word_counts", np.uint32))
     pairs, pair_counts = _summed(read("pairs", U), read("pair_counts", np.uint32))
     packed = [words.tobytes(), word_counts.tobytes(), _filter(pairs, pair_counts).tobytes()]
@@ -150,6 +154,7 @@ class ModelBlock:
         return np.where(known, self.word_counts[at] if len(self.words) else 0, 0)[back]
 
     def _count_pairs(self, pairs: np.ndarray) -> np.ndarray:
+        pairs, back = np.unique(pairs, return_inverse=True)  # frequent pairs take the most probes
         counts, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
         segment = (pairs >> U(64 - self.cut)).astype(np.int64) - self.first if self.cut else np.zeros(len(pairs), np.int64)
         left = left[self.sizes[segment] > 0]
@@ -162,7 +167,7 @@ class ModelBlock:
                 left, start, step = left[hit], start[hit], step[hit]
             counts[left] = 1 << level
             level += 1
-        return counts
+        return counts[back]
 
     def terms(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text: its tokens, known tokens, and this block's share of the plain and the model's log-probability."""
@@ -214,7 +219,7 @@ def score_texts(docs: DataFrame, blocks: list[Broadcast]) -> DataFrame:
     def terms(block: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, most=TEXT_AT_ONCE):
                     columns = [part.column("doc_id"), part.column("same"), *map(pa.array, block.value.terms(part.column("text")))]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "same", "n_tokens", "n_known", "base_score", "score"])
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 _PIECE = 1 << 20
@@ -110,7 +111,8 @@ def word_hashes(
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most`` bytes of text; a longer text comes alone."""
-    _, limits = text_bytes(batch.column(column))
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    limits = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(limits, limits[at] + most, side="right")) - 1)

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirelens.llm import language_model as lm
@@ -46,6 +48,16 @@ def test_equals_plain_counting(spark, monkeypatch, small):
     assert wrong <= 3  # the filter may take a new pair for a known one
 
 
+def test_counts_are_passed_on_in_small_parts():
+    text = " ".join(f"w{i}" for i in range(200_000))
+    batch = pa.record_batch({"text": pa.array([text, text, None])})
+    parts = list(lm._gather(4)(iter([batch])))
+    assert [p.column("segment").to_pylist() for p in parts] == [[i] for i in range(16)]
+    assert max(p.nbytes for p in parts) < sum(p.nbytes for p in parts) / 10
+    counts = np.concatenate([np.frombuffer(p.column("word_counts")[0].as_py(), np.uint32) for p in parts])
+    assert (len(counts), counts.sum()) == (200_001, 400_003)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     blocks, totals = lm.train(empty)
