@@ -160,11 +160,12 @@ class ModelBlock:
         left = left[self.sizes[segment] > 0]
         while len(left):
             start, step = _entries(pairs[left], level)
+            size, offset = self.sizes[segment[left]].astype(U), self.offsets[segment[left]]
             for i in range(PROBES):
-                size, offset = self.sizes[segment[left]], self.offsets[segment[left]]
-                place = ((start + U(i) * step) % size.astype(U)).astype(np.int64) + offset
+                place = ((start + U(i) * step) % size).astype(np.int64) + offset
                 hit = (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                left, start, step = left[hit], start[hit], step[hit]
+                if not hit.all():
+                    left, start, step, size, offset = (x[hit] for x in (left, start, step, size, offset))
             counts[left] = 1 << level
             level += 1
         return counts[back]
